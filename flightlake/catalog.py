@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlake.operators import gold, silver_reports
+from flightlake.operators import gold, silver_reports, traffic
 from flightlake.sources.tables import read_silver
 
 
@@ -52,3 +52,67 @@ def latest_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 def top_countries(spark: SparkSession, root: str) -> DataFrame:
     return silver_reports.top_countries(read_silver(spark, root))
+
+
+def aircraft_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.aircraft_daily_activity(read_silver(spark, root))
+
+
+def aircraft_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.aircraft_first_seen(read_silver(spark, root))
+
+
+def altitude_band_profile(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.altitude_band_profile(read_silver(spark, root))
+
+
+def busiest_hours_per_region(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.busiest_hours_per_region(read_silver(spark, root))
+
+
+def callsign_changes(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.callsign_changes(read_silver(spark, root))
+
+
+def country_region_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.country_region_matrix(read_silver(spark, root))
+
+
+def country_share_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.country_share_by_region(read_silver(spark, root))
+
+
+def grid_density(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.grid_density(read_silver(spark, root))
+
+
+def region_day_over_day(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.region_day_over_day(read_silver(spark, root))
+
+
+def rolling_24h_region_traffic(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.rolling_24h_region_traffic(read_silver(spark, root))
+
+
+def traffic_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.traffic_rollup(read_silver(spark, root))
+
+
+def weekday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.weekday_hour_profile(read_silver(spark, root))
+
+
+def vertical_phase_counts(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.vertical_phase_counts(read_silver(spark, root))
+
+
+def approx_hourly_distinct_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.approx_hourly_distinct_aircraft(read_silver(spark, root))
+
+
+def approx_altitude_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.approx_altitude_quantiles(read_silver(spark, root))
+
+
+def sampled_region_share(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.sampled_region_share(read_silver(spark, root))
