@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlake.operators import gold, silver_reports, traffic
+from flightlake.operators import gold, silver_reports, tracks, traffic
 from flightlake.sources.tables import read_silver
 
 
@@ -116,3 +116,23 @@ def approx_altitude_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def sampled_region_share(spark: SparkSession, root: str) -> DataFrame:
     return traffic.sampled_region_share(read_silver(spark, root))
+
+
+def flight_segments(spark: SparkSession, root: str) -> DataFrame:
+    return tracks.flight_segments(read_silver(spark, root))
+
+
+def track_distance_daily(spark: SparkSession, root: str) -> DataFrame:
+    return tracks.track_distance_daily(read_silver(spark, root))
+
+
+def implausible_jumps(spark: SparkSession, root: str) -> DataFrame:
+    return tracks.implausible_jumps(read_silver(spark, root))
+
+
+def region_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return tracks.region_transitions(read_silver(spark, root))
+
+
+def aircraft_callsign_history(spark: SparkSession, root: str) -> DataFrame:
+    return tracks.aircraft_callsign_history(read_silver(spark, root))
