@@ -9,9 +9,15 @@ schemas and hand them to the DataFrame functions in ``operators``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightlake.operators import gold, silver_reports, tracks, traffic
-from flightlake.sources.tables import read_silver
+from flightlake.operators import bronze_reports, gold, quality, silver_reports, snapshots, tracks, traffic
+from flightlake.plans import layers
+from flightlake.schemas import BRONZE, BRONZE_COLUMNS, SILVER, SILVER_COLUMNS
+from flightlake.sources import payloads as payload_docs
+from flightlake.sources.tables import read_bronze, read_legacy_bronze, read_payloads, read_silver, table_path
+from flightlake.streaming import jobs as streams
+from flightlake.workspace import new_work_dir
 
 
 def hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -136,3 +142,195 @@ def region_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 def aircraft_callsign_history(spark: SparkSession, root: str) -> DataFrame:
     return tracks.aircraft_callsign_history(read_silver(spark, root))
+
+
+def partition_counts(spark: SparkSession, root: str) -> DataFrame:
+    return bronze_reports.partition_counts(read_bronze(spark, root))
+
+
+def collection_summary(spark: SparkSession, root: str) -> DataFrame:
+    return bronze_reports.collection_summary(read_bronze(spark, root))
+
+
+def top_countries_raw(spark: SparkSession, root: str) -> DataFrame:
+    return bronze_reports.top_countries_raw(read_bronze(spark, root))
+
+
+def airborne_sample(spark: SparkSession, root: str) -> DataFrame:
+    return bronze_reports.airborne_sample(read_bronze(spark, root))
+
+
+def airborne_policy_counts(spark: SparkSession, root: str) -> DataFrame:
+    return bronze_reports.airborne_policy_counts(read_bronze(spark, root))
+
+
+def position_age_report(spark: SparkSession, root: str) -> DataFrame:
+    return bronze_reports.position_age_report(read_bronze(spark, root))
+
+
+def collection_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return bronze_reports.collection_gaps(read_bronze(spark, root))
+
+
+def shared_address_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return bronze_reports.shared_address_conflicts(read_bronze(spark, root))
+
+
+def approx_country_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    return bronze_reports.approx_country_heavy_hitters(read_bronze(spark, root))
+
+
+def filter_collection_box(spark: SparkSession, root: str) -> DataFrame:
+    return bronze_reports.filter_collection_box(read_bronze(spark, root))
+
+
+def dedup_audit(spark: SparkSession, root: str) -> DataFrame:
+    return bronze_reports.dedup_audit(read_bronze(spark, root))
+
+
+def check_nulls(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_nulls(read_bronze(spark, root))
+
+
+def check_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_ranges(read_bronze(spark, root))
+
+
+def check_schema(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_schema(read_legacy_bronze(spark, root))
+
+
+def validate_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Writes failing rows with the rules they break, and the report, then returns the report."""
+    bronze = read_bronze(spark, root)
+    work = new_work_dir(spark, "validate-bronze")
+    quality.bronze_quarantine(bronze).write.mode("overwrite").parquet(f"{work}/quarantine")
+    quality.validate_bronze(bronze).write.mode("overwrite").parquet(f"{work}/report")
+    return spark.read.parquet(f"{work}/report")
+
+
+def validate_silver(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "validate-silver")
+    quality.validate_silver(read_silver(spark, root)).write.mode("overwrite").parquet(f"{work}/report")
+    return spark.read.parquet(f"{work}/report")
+
+
+def invalid_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Writes quarantined documents with their reason, then returns the list of invalid payloads."""
+    docs = read_payloads(spark, root)
+    work = new_work_dir(spark, "invalid-payloads")
+    payload_docs.invalid_documents(docs).write.mode("overwrite").parquet(work)
+    return spark.read.parquet(work).select("payload_id", "landed_ts", "reason")
+
+
+def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return payload_docs.duplicate_payloads(read_payloads(spark, root))
+
+
+def landing_delay_report(spark: SparkSession, root: str) -> DataFrame:
+    return payload_docs.landing_delay_report(read_payloads(spark, root))
+
+
+def archive_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Appends every body as one text line to a fresh archive, then reads the archive back."""
+    work = new_work_dir(spark, "archive")
+    payload_docs.write_archive(read_payloads(spark, root), work)
+    return spark.read.text(work).select(F.col("value").alias("line"))
+
+
+def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Decodes landed payloads into a fresh bronze folder (undecodable ones to quarantine)."""
+    docs = read_payloads(spark, root)
+    work = new_work_dir(spark, "ingest")
+    payload_docs.quarantine(docs).write.mode("append").parquet(f"{work}/quarantine")
+    layers.write_bronze_table(payload_docs.decode_payloads(docs), f"{work}/bronze", mode="append")
+    return spark.read.schema(BRONZE).parquet(f"{work}/bronze").select(*BRONZE_COLUMNS)
+
+
+def stream_ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-ingest")
+    streams.ingest_stream(
+        spark, streams.payload_stream(spark, root), f"{work}/bronze", f"{work}/quarantine", f"{work}/checkpoints"
+    )
+    return streams.read_stream_output(spark, f"{work}/bronze", BRONZE).select(*BRONZE_COLUMNS)
+
+
+def snapshot_profile(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.snapshot_profile(read_payloads(spark, root))
+
+
+def snapshot_top_countries(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.snapshot_top_countries(read_payloads(spark, root))
+
+
+def snapshot_airborne_sample(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.snapshot_airborne_sample(read_payloads(spark, root))
+
+
+def snapshot_first_record(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.snapshot_first_record(read_payloads(spark, root))
+
+
+def stream_collection_summary(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-collection-summary")
+    streams.collection_summary_stream(spark, streams.payload_stream(spark, root), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out").select("payload_id", "ingestion_ts", "vectors", "airborne")
+
+
+def stream_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-hourly-traffic")
+    streams.hourly_traffic_stream(spark, streams.bronze_stream(spark, root), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out").select("ingest_date", "hour", "region", "observations", "airborne")
+
+
+def stream_dedup_positions(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-dedup")
+    streams.dedup_positions_stream(spark, streams.bronze_stream(spark, root), f"{work}/out", f"{work}/checkpoint")
+    return streams.read_first_copies(spark, f"{work}/out")
+
+
+def stream_flight_sessions(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-sessions")
+    streams.flight_sessions_stream(spark, streams.bronze_stream(spark, root), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out").select("icao24", "session_start", "last_event", "events")
+
+
+def build_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuilds silver from all of bronze into a fresh folder and returns the written table."""
+    out = f"{new_work_dir(spark, 'silver')}/silver"
+    layers.build_silver(spark, table_path(root, "bronze_states"), out)
+    return spark.read.schema(SILVER).parquet(out).select(*SILVER_COLUMNS)
+
+
+def build_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuilds the five gold tables from silver into a fresh folder; returns their row counts."""
+    out = f"{new_work_dir(spark, 'gold')}/gold"
+    return layers.build_gold(spark, table_path(root, "silver_states"), out)
+
+
+def refresh_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Full rebuild of silver, then gold, from bronze into a fresh folder; returns table sizes."""
+    work = new_work_dir(spark, "refresh")
+    return layers.refresh_layers(spark, table_path(root, "bronze_states"), f"{work}/silver", f"{work}/gold", "all")
+
+
+def incremental_silver_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merges bronze into a silver table holding the current silver, rewriting affected dates only.
+
+    The job keeps its silver table in a fresh folder of its own, seeded with
+    the current silver, so that the partitions it rewrites or removes are its own.
+    """
+    work = new_work_dir(spark, "silver-merge")
+    table = f"{work}/silver"
+    layers.write_clustered(read_silver(spark, root), table, ("ingest_date",), ("hour", "icao24", "time_position"))
+    layers.merge_into_silver(spark, table, f"{work}/staging", read_bronze(spark, root))
+    return spark.read.schema(SILVER).parquet(table).select(*SILVER_COLUMNS)
+
+
+def harmonize_legacy_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Writes current and converted legacy bronze as one partitioned table, plus a conversion report."""
+    legacy = read_legacy_bronze(spark, root)
+    work = new_work_dir(spark, "harmonize")
+    layers.legacy_conversion_failures(legacy).write.mode("overwrite").parquet(f"{work}/conversion_failures")
+    layers.write_bronze_table(layers.combine_bronze(read_bronze(spark, root), legacy), f"{work}/bronze")
+    return spark.read.schema(BRONZE).parquet(f"{work}/bronze").select(*BRONZE_COLUMNS)
