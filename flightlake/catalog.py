@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.operators import bronze_reports, gold, quality, silver_reports, snapshots, tracks, traffic
+from flightlake.operators import bronze_reports, gold, graph, models, quality, silver_reports, snapshots, tracks, traffic
 from flightlake.plans import layers
 from flightlake.schemas import BRONZE, BRONZE_COLUMNS, SILVER, SILVER_COLUMNS
 from flightlake.sources import payloads as payload_docs
 from flightlake.sources.tables import read_bronze, read_legacy_bronze, read_payloads, read_silver, table_path
 from flightlake.streaming import jobs as streams
-from flightlake.workspace import new_work_dir
+from flightlake.workspace import checkpoint_root, new_work_dir
 
 
 def hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -334,3 +334,32 @@ def harmonize_legacy_bronze(spark: SparkSession, root: str) -> DataFrame:
     layers.legacy_conversion_failures(legacy).write.mode("overwrite").parquet(f"{work}/conversion_failures")
     layers.write_bronze_table(layers.combine_bronze(read_bronze(spark, root), legacy), f"{work}/bronze")
     return spark.read.schema(BRONZE).parquet(f"{work}/bronze").select(*BRONZE_COLUMNS)
+
+
+def callsign_address_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Label propagation checkpoints each round into the session's checkpoint folder."""
+    checkpoint_root(spark)
+    return graph.callsign_address_groups(read_silver(spark, root))
+
+
+def ground_state_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions for bronze rows without a ground flag; the held-out report is written beside them."""
+    predictions, report = models.ground_state_model(read_bronze(spark, root))
+    work = new_work_dir(spark, "ground-model")
+    spark.createDataFrame(
+        [(report.model_accuracy, report.rule_accuracy, report.train_rows, report.holdout_rows)],
+        "model_accuracy double, rule_accuracy double, train_rows bigint, holdout_rows bigint",
+    ).write.mode("overwrite").parquet(f"{work}/report")
+    return predictions
+
+
+def traffic_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.traffic_forecast(read_silver(spark, root))
+
+
+def track_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    return models.track_anomaly_scores(read_silver(spark, root))
+
+
+def position_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return models.position_hotspots(read_silver(spark, root))
