@@ -323,7 +323,8 @@ def incremental_silver_merge(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "silver-merge")
     table = f"{work}/silver"
     layers.write_clustered(read_silver(spark, root), table, ("ingest_date",), ("hour", "icao24", "time_position"))
-    layers.merge_into_silver(spark, table, f"{work}/staging", read_bronze(spark, root))
+    _, emptied = layers.merge_into_silver(spark, table, f"{work}/staging", read_bronze(spark, root))
+    layers.drop_partitions(spark, table, emptied)
     return spark.read.schema(SILVER).parquet(table).select(*SILVER_COLUMNS)
 
 

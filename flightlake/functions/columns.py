@@ -17,7 +17,7 @@ from flightlake.schemas import FALLBACK_REGION, REGION_BOXES, Box
 EARTH_RADIUS_KM = 6371.0088
 
 # Unicode white space stripped from callsigns; Spark's trim only removes spaces.
-_EDGE_SPACE = r"^[\s\p{Z}\x{0085}\x{FEFF}]+|[\s\p{Z}\x{0085}\x{FEFF}]+$"
+_EDGE_SPACE = r"^[\s\p{Z}\x{0085}\x{001C}-\x{001F}]+|[\s\p{Z}\x{0085}\x{001C}-\x{001F}]+$"
 
 
 def col_of(c: str | Column) -> Column:

@@ -9,7 +9,7 @@ writes to very few partition directories, so files stay few and large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.functions.columns import whole_number
@@ -53,10 +53,13 @@ def write_clustered(
 def build_silver(spark: SparkSession, bronze_path: str, silver_path: str, boxes=REGION_BOXES) -> int:
     """Replace silver with the deduplicated, normalized form of all of bronze; return its row count."""
     bronze = require_files(spark, bronze_path, BRONZE, "bronze")
-    rows = Observation("silver")
-    silver = silver_from_bronze(bronze, boxes).observe(rows, F.count(F.lit(1)).alias("rows"))
-    write_clustered(silver, silver_path, ("ingest_date",), ("hour", "icao24", "time_position"))
-    return int(rows.get["rows"])
+    write_clustered(silver_from_bronze(bronze, boxes), silver_path, ("ingest_date",), ("hour", "icao24", "time_position"))
+    return written_rows(spark, silver_path)
+
+
+def written_rows(spark: SparkSession, path: str) -> int:
+    """Row count of a written Parquet table, answered from file footers."""
+    return spark.read.parquet(path).count()
 
 
 def build_gold(spark: SparkSession, silver_path: str, gold_dir: str) -> DataFrame:
@@ -70,11 +73,8 @@ def build_gold(spark: SparkSession, silver_path: str, gold_dir: str) -> DataFram
     counts = []
 
     def write(name: str, df: DataFrame) -> None:
-        obs = Observation(name)
-        gold.sort_mart(name, df.observe(obs, F.count(F.lit(1)).alias("rows"))).write.mode("overwrite").parquet(
-            f"{gold_dir}/{name}"
-        )
-        counts.append((name, int(obs.get["rows"])))
+        gold.sort_mart(name, df).write.mode("overwrite").parquet(f"{gold_dir}/{name}")
+        counts.append((name, written_rows(spark, f"{gold_dir}/{name}")))
 
     write("hourly_traffic", gold.hourly_traffic(silver))
     hourly = spark.read.parquet(f"{gold_dir}/hourly_traffic")
@@ -106,10 +106,11 @@ def _partition_dir(table_dir: str, date) -> str:
     return f"{table_dir.rstrip('/')}/ingest_date={date.isoformat()}"
 
 
-def _delete_dirs(spark: SparkSession, paths: list[str]) -> None:
+def drop_partitions(spark: SparkSession, table_dir: str, dates: list) -> None:
+    """Remove the ``ingest_date`` folders of ``dates`` from a table the calling job created itself."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for p in paths:
+    for p in [_partition_dir(table_dir, d) for d in dates]:
         path = jvm.org.apache.hadoop.fs.Path(p)
         fs = path.getFileSystem(conf)
         if fs.exists(path):
@@ -118,15 +119,18 @@ def _delete_dirs(spark: SparkSession, paths: list[str]) -> None:
 
 def merge_into_silver(
     spark: SparkSession, table_dir: str, staging_dir: str, new_bronze: DataFrame, boxes=REGION_BOXES
-) -> list:
+) -> tuple[list, list]:
     """Upsert new bronze into the silver table at ``table_dir``, rewriting only affected dates.
 
     The new rows are normalized exactly as in a full rebuild. For every key they
     carry, the kept copy is chosen among the existing row and the new rows:
     latest collection first; on a tie a new row beats the existing one; then the
     rebuild's own order. Only the dates holding a changed key (before or after)
-    are rewritten, through a staged copy and dynamic partition overwrite; dates
-    left without rows are removed. Returns the rewritten dates.
+    are rewritten, through a staged copy and dynamic partition overwrite.
+
+    Returns (rewritten dates, emptied dates). An emptied date has no rows left;
+    its folder still holds the old files until the owner of the table removes
+    it with :func:`drop_partitions`.
     """
     keys = ("icao24", "time_position")
     existing = spark.read.schema(SILVER).parquet(table_dir)
@@ -145,7 +149,7 @@ def merge_into_silver(
         for r in touched.select("ingest_date").unionByName(winners.select("ingest_date")).distinct().collect()
     ]
     if not dates:
-        return []
+        return [], []
     kept = current.where(F.col("ingest_date").isin(dates)).join(
         new_keys, [current[k].eqNullSafe(new_keys[k]) for k in keys], "left_anti"
     )
@@ -160,8 +164,7 @@ def merge_into_silver(
         .parquet(table_dir)
     )
     still = {r.ingest_date for r in staged.select("ingest_date").distinct().collect()}
-    _delete_dirs(spark, [_partition_dir(table_dir, d) for d in dates if d not in still])
-    return sorted(dates)
+    return sorted(dates), sorted(d for d in dates if d not in still)
 
 
 # Conversions of the older collector's columns to bronze types: column -> expression.
