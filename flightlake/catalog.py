@@ -243,7 +243,7 @@ def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
     docs = read_payloads(spark, root)
     work = new_work_dir(spark, "ingest")
     payload_docs.quarantine(docs).write.mode("append").parquet(f"{work}/quarantine")
-    layers.write_bronze_table(payload_docs.decode_payloads(docs), f"{work}/bronze", mode="append")
+    payload_docs.write_bronze(payload_docs.decode_payloads(docs), f"{work}/bronze")
     return spark.read.schema(BRONZE).parquet(f"{work}/bronze").select(*BRONZE_COLUMNS)
 
 
