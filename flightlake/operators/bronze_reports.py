@@ -107,20 +107,23 @@ def collection_gaps(bronze: DataFrame) -> DataFrame:
 
 
 def shared_address_conflicts(bronze: DataFrame) -> DataFrame:
-    """Addresses reported more than once in one collection, with what differs between the copies."""
+    """Addresses reported more than once in one collection, with what differs between the copies.
+
+    Most (address, collection) pairs hold a single row. Repeated pairs are found
+    first with a counting aggregate that only ships keys; the three distinct
+    counts (which expand every row three ways) then run on the repeated rows only.
+    """
+    keyed = bronze.where(F.col("icao24").isNotNull())
+    repeated = (
+        keyed.groupBy("icao24", "ingestion_ts").agg(F.count(F.lit(1)).alias("vectors")).where(F.col("vectors") > 1)
+    )
+    rows = keyed.join(repeated.select("icao24", "ingestion_ts"), ["icao24", "ingestion_ts"], "left_semi")
     lat, lon = F.col("latitude"), F.col("longitude")
-    return (
-        bronze.where(F.col("icao24").isNotNull())
-        .groupBy("icao24", "ingestion_ts")
-        .agg(
-            F.count(F.lit(1)).alias("vectors"),
-            F.count_distinct(F.struct(*BRONZE_COLUMNS)).alias("distinct_vectors"),
-            F.count_distinct(F.nullif(F.col("callsign"), F.lit(""))).alias("distinct_callsigns"),
-            F.count_distinct(F.when(lat.isNotNull() & lon.isNotNull(), F.struct(lat, lon))).alias(
-                "distinct_positions"
-            ),
-        )
-        .where(F.col("vectors") > 1)
+    return rows.groupBy("icao24", "ingestion_ts").agg(
+        F.count(F.lit(1)).alias("vectors"),
+        F.count_distinct(F.struct(*BRONZE_COLUMNS)).alias("distinct_vectors"),
+        F.count_distinct(F.nullif(F.col("callsign"), F.lit(""))).alias("distinct_callsigns"),
+        F.count_distinct(F.when(lat.isNotNull() & lon.isNotNull(), F.struct(lat, lon))).alias("distinct_positions"),
     )
 
 
