@@ -364,3 +364,7 @@ def track_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def position_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return models.position_hotspots(read_silver(spark, root))
+
+
+def emergency_squawks(spark: SparkSession, root: str) -> DataFrame:
+    return bronze_reports.emergency_squawks(read_bronze(spark, root))

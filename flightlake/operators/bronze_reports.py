@@ -256,3 +256,37 @@ SELECT b.ingest_date, b.hour, b.bronze_rows, b.positioned_rows, coalesce(k.kept_
        b.positioned_rows - coalesce(k.kept_rows, 0) AS superseded_rows
 FROM b LEFT JOIN k USING (ingest_date, hour)
 """
+
+
+# Transponder codes reserved for emergencies: unlawful interference, radio failure, general emergency.
+EMERGENCY_SQUAWKS = {"7500": "unlawful_interference", "7600": "radio_failure", "7700": "emergency"}
+
+
+def emergency_squawks(bronze: DataFrame) -> DataFrame:
+    """Aircraft that set an emergency transponder code: per (icao24, squawk), the
+    first and last collection with it, how many vectors carried it and the callsigns used."""
+    codes = list(EMERGENCY_SQUAWKS)
+    meaning = F.create_map(*[F.lit(x) for kv in EMERGENCY_SQUAWKS.items() for x in kv])
+    return (
+        bronze.where(F.col("squawk").isin(codes) & F.col("icao24").isNotNull())
+        .groupBy("icao24", "squawk")
+        .agg(
+            F.min("ingestion_ts").alias("first_seen"),
+            F.max("ingestion_ts").alias("last_seen"),
+            F.count(F.lit(1)).alias("vectors"),
+            F.array_sort(F.collect_set(F.nullif(F.col("callsign"), F.lit("")))).alias("callsigns"),
+        )
+        .withColumn("meaning", meaning[F.col("squawk")])
+    )
+
+
+# Reference SQL: emergency transponder codes per aircraft.
+EMERGENCY_SQUAWKS_SQL = """
+SELECT icao24, squawk, min(ingestion_ts) AS first_seen, max(ingestion_ts) AS last_seen, count(*) AS vectors,
+       coalesce(list_sort(list(DISTINCT nullif(callsign, '')) FILTER (WHERE nullif(callsign, '') IS NOT NULL)),
+                CAST([] AS VARCHAR[])) AS callsigns,
+       CASE squawk WHEN '7500' THEN 'unlawful_interference' WHEN '7600' THEN 'radio_failure'
+                   ELSE 'emergency' END AS meaning
+FROM bronze_states WHERE squawk IN ('7500', '7600', '7700') AND icao24 IS NOT NULL
+GROUP BY icao24, squawk
+"""
