@@ -1,10 +1,11 @@
 """Layer jobs: rebuild silver from bronze, gold from silver, or both; merge
 newly arrived bronze into silver; bring the older collector's bronze in.
 
-Writes go through :func:`write_clustered`, which range-partitions rows on the
-table's partition columns followed by finer columns. A hot date or hour is
-then split over several tasks instead of landing in one, and each task still
-writes to very few partition directories, so files stay few and large.
+Writes go through :func:`write_clustered`, which asks adaptive execution to
+rebalance rows on the table's partition columns: rows of one date (or hour)
+meet in few tasks, so each partition directory gets few, large files, and a
+date too big for one task is split into advisory-size pieces. Unlike range
+partitioning, this needs no sampling pass over the input.
 """
 
 from __future__ import annotations
@@ -42,9 +43,13 @@ def require_files(spark: SparkSession, path: str, schema, what: str) -> DataFram
 
 
 def write_clustered(
-    df: DataFrame, path: str, partition_by: tuple[str, ...], cluster_by: tuple[str, ...], mode: str = "overwrite"
+    df: DataFrame, path: str, partition_by: tuple[str, ...], sort_by: tuple[str, ...] = (), mode: str = "overwrite", **options
 ) -> None:
-    writer = df.repartitionByRange(*partition_by, *cluster_by).write.mode(mode)
+    """Write ``df`` partitioned by ``partition_by``; rows inside each file sorted by ``sort_by``."""
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    if sort_by:
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
+    writer = out.write.mode(mode).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -156,13 +161,7 @@ def merge_into_silver(
     rewrite = kept.select(*SILVER_COLUMNS).unionByName(winners)
     write_clustered(rewrite, staging_dir, ("ingest_date",), ("hour", "icao24", "time_position"))
     staged = spark.read.schema(SILVER).parquet(staging_dir)
-    (
-        staged.repartitionByRange("ingest_date", "hour", "icao24", "time_position")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingest_date")
-        .parquet(table_dir)
-    )
+    write_clustered(staged, table_dir, ("ingest_date",), partitionOverwriteMode="dynamic")
     still = {r.ingest_date for r in staged.select("ingest_date").distinct().collect()}
     return sorted(dates), sorted(d for d in dates if d not in still)
 
@@ -207,4 +206,4 @@ def combine_bronze(current: DataFrame, legacy: DataFrame) -> DataFrame:
 
 
 def write_bronze_table(bronze: DataFrame, path: str, mode: str = "overwrite") -> None:
-    write_clustered(bronze, path, ("ingest_date", "hour"), ("icao24", "time_position"), mode)
+    write_clustered(bronze, path, ("ingest_date", "hour"), mode=mode)
