@@ -122,10 +122,27 @@ def hour_index(date: str | Column = "ingest_date", hour: str | Column = "hour")
 
 
 def epoch_to_iso(epoch: str | Column) -> Column:
-    """UTC ISO-8601 text ending in +00:00, or '?' for a null or zero epoch."""
-    e = col_of(epoch)
+    """UTC ISO-8601 text ending in +00:00, or '?' for a null or zero epoch.
+
+    Built from the epoch's UTC day and second of day, so the text does not
+    depend on the session time zone.
+    """
+    e = col_of(epoch).cast("bigint")
+    day = F.date_from_unix_date(F.floor(e / F.lit(86400)).cast("int"))
+    sec = F.pmod(e, F.lit(86400))
+
+    def two(x):
+        return F.lpad(x.cast("string"), 2, "0")
+
     text = F.concat(
-        F.date_format(F.timestamp_seconds(e), "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+00:00")
+        F.date_format(day, "yyyy-MM-dd"),
+        F.lit("T"),
+        two(F.floor(sec / 3600)),
+        F.lit(":"),
+        two(F.floor(F.pmod(sec, F.lit(3600)) / 60)),
+        F.lit(":"),
+        two(F.pmod(sec, F.lit(60))),
+        F.lit("+00:00"),
     )
     return F.when(e.isNull() | (e == F.lit(0)), F.lit("?")).otherwise(text)
 

@@ -21,14 +21,20 @@ from flightlake.schemas import BRONZE, BRONZE_COLUMNS, PAYLOADS
 from flightlake.sources.payloads import decode_payloads, quarantine
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_stream(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``<table>.parquet`` files or folders) under ``folder``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("recursiveFileLookup", "false")
-        .parquet(folder)
-    )
+    """Stream table ``<folder>/<table>.parquet``: a folder of part files, or a single file."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(schema)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 def _run(query) -> None:
