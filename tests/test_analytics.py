@@ -115,13 +115,28 @@ def test_sampled_share_within_bounds_and_repeatable(spark, root):
         assert abs(r.estimated_observations - n[r.region]) <= bound
 
 
-@pytest.mark.parametrize("bucket_s", [60, 86400 * 400])
-def test_bucketed_scan_does_not_depend_on_bucket_width(spark, root, bucket_s):
+@pytest.mark.parametrize("bucket_s,hot_rows", [(60, 0), (3600, 0), (3600, 50), (86400 * 400, 0)])
+def test_bucketed_scan_does_not_depend_on_splitting(spark, root, bucket_s, hot_rows):
     silver = read_silver(spark, root)
-    for fn in (tracks.flight_segments, tracks.region_transitions, tracks.aircraft_callsign_history):
+    fns = (
+        tracks.flight_segments,
+        tracks.region_transitions,
+        tracks.aircraft_callsign_history,
+        tracks.track_distance_daily,
+        tracks.implausible_jumps,
+    )
+    for fn in fns:
         a = Counter(rows_of_spark(fn(silver)))
-        b = Counter(rows_of_spark(fn(silver, bucket_s=bucket_s)))
-        assert a == b, fn.__name__
+        b = Counter(rows_of_spark(fn(silver, bucket_s=bucket_s, hot_rows=hot_rows)))
+        assert len(a) == len(b) and _close(a, b), fn.__name__
+
+
+def _close(a, b):
+    """Equal multisets with doubles rounded to 6 decimals (summation order may differ)."""
+    def key(row):
+        return tuple(round(x, 6) if isinstance(x, float) else x for x in row)
+
+    return Counter(key(r) for r in a.elements()) == Counter(key(r) for r in b.elements())
 
 
 def test_ground_model_beats_rule_on_held_out_dates(spark, root):

@@ -47,9 +47,12 @@ def test_slicer_reaches_the_scan(spark, root):
     assert "In(region" in p or "region IN" in p
 
 
-def test_ordered_scans_partition_by_aircraft_and_bucket(spark, root):
-    p = plan(tracks.flight_segments(read_silver(spark, root)))
-    assert "hashpartitioning(icao24" in p and "_bucket" in p
+def test_ordered_scans_split_only_hot_aircraft(spark, root):
+    silver = read_silver(spark, root)
+    plain = plan(tracks.flight_segments(silver))
+    assert plain.count("Exchange (") == 1  # no hot key: one shuffle for the whole job
+    split = plan(tracks.flight_segments(silver, hot_rows=0))
+    assert "hashpartitioning(icao24" in split and "_bucket" in split
 
 
 CHEAP_QUERIES = [
