@@ -97,6 +97,16 @@ def airborne_mean_speed(speed: str | Column = "speed_kmh", flag: str | Column =
     return exact_mean(F.when(~col_of(flag), col_of(speed)), 10, 10)
 
 
+def short_label(c: str | Column, default: str, length: int) -> Column:
+    """Display label: ``default`` when null, cut to its first ``length`` characters."""
+    return F.substring(F.coalesce(col_of(c), F.lit(default)), 1, length)
+
+
+def round_half_up(c: str | Column, digits: int = 0) -> Column:
+    """SQL-style rounding of a display value: halves away from zero."""
+    return F.round(col_of(c), digits)
+
+
 def day_of_week(d: str | Column) -> Column:
     """0 for Sunday through 6 for Saturday."""
     return F.dayofweek(col_of(d)) - F.lit(1)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.functions.columns import in_box, infer_on_ground, utc_date, utc_hour
+from flightlake.functions.columns import in_box, infer_on_ground, round_half_up, utc_date, utc_hour
 from flightlake.operators.silver import silver_from_bronze
 from flightlake.schemas import BRONZE_COLUMNS, COLLECTION_BOX, Box
 
@@ -53,8 +53,8 @@ def airborne_sample(bronze: DataFrame, n: int = 5) -> DataFrame:
             "icao24",
             "callsign",
             "origin_country",
-            F.round("baro_altitude", 0).alias("alt_m"),
-            F.round(F.col("velocity") * F.lit(3.6), 1).alias("speed_kmh"),
+            round_half_up("baro_altitude", 0).alias("alt_m"),
+            round_half_up(F.col("velocity") * F.lit(3.6), 1).alias("speed_kmh"),
         )
     )
 

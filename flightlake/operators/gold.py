@@ -87,16 +87,25 @@ def sort_mart(table: str, df: DataFrame) -> DataFrame:
     return df.orderBy(*[F.desc_nulls_last(c) if d else F.asc_nulls_last(c) for c, d in MART_ORDER[table]])
 
 
+def star_join(fact: DataFrame, dates: DataFrame, regions: DataFrame) -> DataFrame:
+    """Any fact with the attributes of its date and region dimensions (many-to-one).
+
+    Both dimensions hold one row per date or region label seen; adaptive
+    execution measures them at run time and broadcasts them, keeping a
+    sort-merge join if one were ever large. Every fact key is in its
+    dimension, so the row count is unchanged.
+    """
+    return fact.join(dates, "ingest_date", "inner").join(regions, "region", "inner")
+
+
 def star_join_traffic(silver: DataFrame) -> DataFrame:
     """Hourly facts with their date attributes from the date dimension.
 
-    The dimension is derived from the facts' own dates, so it holds one row per
-    date of the span; adaptive execution sees its real size at run time and
-    broadcasts it, falling back to a sort-merge join if it were ever large.
+    Both dimensions are derived from the facts' own keys, which are the keys
+    seen in silver, so no second silver scan is needed.
     """
     facts = hourly_traffic(silver)
-    dates = dim_date(facts)
-    return facts.join(dates, "ingest_date", "inner").select(
+    return star_join(facts, dim_date(facts), dim_region(facts)).select(
         *HOURLY_GRAIN,
         "observations",
         "distinct_aircraft",

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightlake.functions.columns import epoch_to_iso, strip_callsign, whole_number
+from flightlake.functions.columns import epoch_to_iso, short_label, strip_callsign, whole_number
 from flightlake.schemas import WIRE_FIELDS
 from flightlake.sources.payloads import (
     _doc,
@@ -99,14 +99,12 @@ def snapshot_airborne_sample(payloads: DataFrame, n: int = 5) -> DataFrame:
     airborne = F.filter(indexed, lambda s: _has_latitude(s["vec"]) & ~F.coalesce(_flag(s["vec"]), F.lit(False)))
     picked = snaps.select("payload_id", F.inline(F.slice(airborne, 1, n)))
     v = F.col("vec")
-    callsign = F.coalesce(strip_callsign(value_at(v, "callsign", "string")), F.lit(""))
-    country = F.coalesce(value_at(v, "origin_country", "string"), F.lit("None"))
     return picked.select(
         "payload_id",
         F.col("position").cast("int").alias("position"),
         value_at(v, "icao24", "string").alias("icao24"),
-        F.substring(callsign, 1, 8).alias("callsign_label"),
-        F.substring(country, 1, 13).alias("country_label"),
+        short_label(strip_callsign(value_at(v, "callsign", "string")), "", 8).alias("callsign_label"),
+        short_label(value_at(v, "origin_country", "string"), "None", 13).alias("country_label"),
         round_half_even(value_at(v, "baro_altitude", "double"), F.lit(0)).alias("alt_m"),
         round_half_even(value_at(v, "velocity", "double") * F.lit(3.6), F.lit(1)).alias("speed_kmh"),
     )

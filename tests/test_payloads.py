@@ -316,3 +316,14 @@ def test_edge_documents(spark):
     assert second.api_time == 0 and second.hour == 0
     reasons = {r.payload_id: r.reason for r in docs.invalid_payloads(df).collect()}
     assert reasons == {2: "no_time", 3: "no_states", 4: "no_states", 5: "unparseable", 6: "not_object", 7: "bad_states"}
+
+
+def test_archive_reads_back_as_landed_documents(spark, root, tmp_path):
+    table = catalog.read_payloads(spark, root)
+    docs.write_archive(table, str(tmp_path / "archive"))
+    landed = docs.read_landed_documents(spark, str(tmp_path / "archive"))
+    assert landed.count() == table.count()
+    cols = [c for c in catalog.BRONZE_COLUMNS if c not in ("ingestion_ts", "ingest_date", "hour")]
+    again = Counter(rows_of_spark(docs.decode_payloads(landed).select(*cols)))
+    direct = Counter(rows_of_spark(docs.decode_payloads(table).select(*cols)))
+    assert again == direct
