@@ -368,3 +368,7 @@ def position_hotspots(spark: SparkSession, root: str) -> DataFrame:
 
 def emergency_squawks(spark: SparkSession, root: str) -> DataFrame:
     return bronze_reports.emergency_squawks(read_bronze(spark, root))
+
+
+def position_source_mix(spark: SparkSession, root: str) -> DataFrame:
+    return bronze_reports.position_source_mix(read_bronze(spark, root))

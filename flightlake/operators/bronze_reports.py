@@ -290,3 +290,40 @@ SELECT icao24, squawk, min(ingestion_ts) AS first_seen, max(ingestion_ts) AS las
 FROM bronze_states WHERE squawk IN ('7500', '7600', '7700') AND icao24 IS NOT NULL
 GROUP BY icao24, squawk
 """
+
+
+# How a position was obtained, by the position_source code of a state vector.
+POSITION_SOURCES = ((0, "adsb"), (1, "asterix"), (2, "mlat"), (3, "flarm"))
+
+
+def position_source_mix(bronze: DataFrame) -> DataFrame:
+    """Per UTC collection date: vectors by position source, and the share not from ADS-B."""
+    src = F.col("position_source")
+    known = [code for code, _ in POSITION_SOURCES]
+    return (
+        bronze.groupBy("ingest_date")
+        .agg(
+            F.count(F.lit(1)).alias("vectors"),
+            *[F.count_if(src == F.lit(code)).alias(name) for code, name in POSITION_SOURCES],
+            F.count_if(src.isNull() | ~src.isin(known)).alias("unknown"),
+        )
+        .withColumn(
+            "non_adsb_share",
+            F.try_divide(F.col("vectors") - F.col("adsb") - F.col("unknown"), F.col("vectors") - F.col("unknown")),
+        )
+    )
+
+
+# Reference SQL: position sources per collection date.
+POSITION_SOURCE_MIX_SQL = """
+SELECT ingest_date, count(*) AS vectors,
+       count(*) FILTER (WHERE position_source = 0) AS adsb,
+       count(*) FILTER (WHERE position_source = 1) AS asterix,
+       count(*) FILTER (WHERE position_source = 2) AS mlat,
+       count(*) FILTER (WHERE position_source = 3) AS flarm,
+       count(*) FILTER (WHERE position_source IS NULL OR position_source NOT IN (0, 1, 2, 3)) AS unknown,
+       CASE WHEN count(*) FILTER (WHERE position_source IN (0, 1, 2, 3)) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE position_source IN (1, 2, 3))
+                 / count(*) FILTER (WHERE position_source IN (0, 1, 2, 3)) END AS non_adsb_share
+FROM bronze_states GROUP BY ingest_date
+"""
