@@ -10,6 +10,7 @@ partitioning, this needs no sampling pass over the input.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,7 +132,13 @@ def merge_into_silver(
     carry, the kept copy is chosen among the existing row and the new rows:
     latest collection first; on a tie a new row beats the existing one; then the
     rebuild's own order. Only the dates holding a changed key (before or after)
-    are rewritten, through a staged copy and dynamic partition overwrite.
+    are rewritten, with dynamic partition overwrite.
+
+    The small intermediates (the normalized batch, the existing rows it touches,
+    the winners) are persisted and reused, so silver is scanned once to find
+    touched keys and once, pruned to the affected dates, to keep the untouched
+    rows. The rewritten dates are staged under ``staging_dir`` before they
+    replace the table's, since a table cannot be overwritten while it is read.
 
     Returns (rewritten dates, emptied dates). An emptied date has no rows left;
     its folder still holds the old files until the owner of the table removes
@@ -139,31 +146,35 @@ def merge_into_silver(
     """
     keys = ("icao24", "time_position")
     existing = spark.read.schema(SILVER).parquet(table_dir)
-    incoming = normalize_states(filter_positioned(new_bronze), boxes, keep=("last_contact",)).withColumn(
-        "_src", F.lit(1)
-    )
-    current = existing.withColumn("last_contact", F.lit(None).cast("bigint")).withColumn("_src", F.lit(0))
+    keep = StorageLevel.MEMORY_AND_DISK
+    incoming = normalize_states(filter_positioned(new_bronze), boxes, keep=("last_contact",)).persist(keep)
     new_keys = incoming.select(*keys).distinct()
-    on = [current[k].eqNullSafe(new_keys[k]) for k in keys]
-    touched = current.join(new_keys, on, "left_semi")
-    order = latest_copy_order(prefer=())
+    touched = existing.join(new_keys, [existing[k].eqNullSafe(new_keys[k]) for k in keys], "left_semi").persist(keep)
+    candidates = touched.withColumn("last_contact", F.lit(None).cast("bigint")).withColumn("_src", F.lit(0)).unionByName(
+        incoming.withColumn("_src", F.lit(1))
+    )
+    order = latest_copy_order()
     order = [order[0], F.col("_src").desc(), *order[1:]]
-    winners = dedup_latest(touched.unionByName(incoming), keys, order).select(*SILVER_COLUMNS)
-    dates = [
+    winners = dedup_latest(candidates, keys, order).select(*SILVER_COLUMNS).persist(keep)
+    dates = sorted(
         r.ingest_date
         for r in touched.select("ingest_date").unionByName(winners.select("ingest_date")).distinct().collect()
-    ]
+    )
     if not dates:
+        for df in (incoming, touched, winners):
+            df.unpersist()
         return [], []
-    kept = current.where(F.col("ingest_date").isin(dates)).join(
-        new_keys, [current[k].eqNullSafe(new_keys[k]) for k in keys], "left_anti"
+    won = winners.select(*keys)
+    kept = existing.where(F.col("ingest_date").isin(dates)).join(
+        won, [existing[k].eqNullSafe(won[k]) for k in keys], "left_anti"
     )
-    rewrite = kept.select(*SILVER_COLUMNS).unionByName(winners)
-    write_clustered(rewrite, staging_dir, ("ingest_date",), ("hour", "icao24", "time_position"))
-    staged = spark.read.schema(SILVER).parquet(staging_dir)
+    write_clustered(kept.unionByName(winners), f"{staging_dir}/rewrite", ("ingest_date",), ("hour", "icao24", "time_position"))
+    staged = spark.read.schema(SILVER).parquet(f"{staging_dir}/rewrite")
     write_clustered(staged, table_dir, ("ingest_date",), partitionOverwriteMode="dynamic")
     still = {r.ingest_date for r in staged.select("ingest_date").distinct().collect()}
-    return sorted(dates), sorted(d for d in dates if d not in still)
+    for df in (incoming, touched, winners):
+        df.unpersist()
+    return dates, [d for d in dates if d not in still]
 
 
 # Conversions of the older collector's columns to bronze types: column -> expression.
