@@ -205,7 +205,9 @@ def validate_bronze(spark: SparkSession, root: str) -> DataFrame:
     bronze = read_bronze(spark, root)
     work = new_work_dir(spark, "validate-bronze")
     quality.bronze_quarantine(bronze).write.mode("overwrite").parquet(f"{work}/quarantine")
-    quality.validate_bronze(bronze).write.mode("overwrite").parquet(f"{work}/report")
+    quarantined = spark.read.parquet(f"{work}/quarantine")
+    report = quality.report_from_quarantine(spark, quarantined, quality.bronze_rules())
+    report.write.mode("overwrite").parquet(f"{work}/report")
     return spark.read.parquet(f"{work}/report")
 
 

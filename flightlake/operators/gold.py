@@ -83,8 +83,18 @@ MART_ORDER = {
 }
 
 
+def _mart_keys(table: str) -> list:
+    return [F.desc_nulls_last(c) if d else F.asc_nulls_last(c) for c, d in MART_ORDER[table]]
+
+
 def sort_mart(table: str, df: DataFrame) -> DataFrame:
-    return df.orderBy(*[F.desc_nulls_last(c) if d else F.asc_nulls_last(c) for c, d in MART_ORDER[table]])
+    """A gold table in its presentation order."""
+    return df.orderBy(*_mart_keys(table))
+
+
+def sort_within(table: str, df: DataFrame) -> DataFrame:
+    """Each partition of a gold table in its presentation order."""
+    return df.sortWithinPartitions(*_mart_keys(table))
 
 
 def star_join(fact: DataFrame, dates: DataFrame, regions: DataFrame) -> DataFrame:

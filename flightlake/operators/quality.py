@@ -94,6 +94,21 @@ def bronze_quarantine(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("failed_rules", failing_rules(bronze_rules())).where(F.size("failed_rules") > 0)
 
 
+def report_from_quarantine(spark, quarantined: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rule report counted from quarantined rows, every rule present.
+
+    Quarantined rows carry the names of the rules they break, so the report
+    needs no second pass over the checked table.
+    """
+    names = spark.createDataFrame(
+        [(r.rule, r.column_name, f"{r.rule}:{r.column_name}") for r in rules], "rule string, column_name string, name string"
+    )
+    counts = (
+        quarantined.select(F.explode("failed_rules").alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("failed"))
+    )
+    return names.join(counts, "name", "left").select("rule", "column_name", F.coalesce("failed", F.lit(0)).alias("failed"))
+
+
 def silver_rules() -> list[Rule]:
     rules = [
         Rule("not_null", c, F.col(c).isNull())

@@ -79,7 +79,9 @@ def build_gold(spark: SparkSession, silver_path: str, gold_dir: str) -> DataFram
     counts = []
 
     def write(name: str, df: DataFrame) -> None:
-        gold.sort_mart(name, df).write.mode("overwrite").parquet(f"{gold_dir}/{name}")
+        # Gold rows are bounded by the time span times regions and countries, not
+        # by the data volume: one sorted file per table, with no sampling pass.
+        gold.sort_within(name, df.repartition(1)).write.mode("overwrite").parquet(f"{gold_dir}/{name}")
         counts.append((name, written_rows(spark, f"{gold_dir}/{name}")))
 
     write("hourly_traffic", gold.hourly_traffic(silver))
