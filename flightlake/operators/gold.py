@@ -128,6 +128,24 @@ def star_join_traffic(silver: DataFrame) -> DataFrame:
     )
 
 
+def slice_fact(
+    fact: DataFrame,
+    dates: DataFrame,
+    regions_dim: DataFrame,
+    days: Iterable[int] = (0, 6),
+    regions: Iterable[str] = ("Sudeste", "Sul"),
+) -> DataFrame:
+    """Keep the rows of any fact whose date and region pass a dimension filter.
+
+    The filter is applied to the dimensions and reaches the fact through
+    semi-joins, as a report slicer relates them; the dimensions are one row per
+    date or region, so adaptive execution broadcasts them.
+    """
+    d = dates.where(F.col("day_of_week").isin(list(days))).select("ingest_date")
+    r = regions_dim.where(F.col("region").isin(list(regions))).select("region")
+    return fact.join(d, "ingest_date", "left_semi").join(r, "region", "left_semi")
+
+
 def slice_facts(
     silver: DataFrame,
     days: Iterable[int] = (0, 6),

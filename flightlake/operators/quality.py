@@ -185,20 +185,20 @@ def _converts(c: str, source: T.DataType, target: T.DataType) -> Column:
     return x.try_cast(target).isNotNull()
 
 
-def check_schema(df: DataFrame, contract: T.StructType = BRONZE) -> DataFrame:
-    """Columns missing, extra or mistyped against ``contract``, with failed conversions."""
+def check_schema(df: DataFrame, expected: T.StructType = BRONZE) -> DataFrame:
+    """Columns missing, extra or mistyped against the ``expected`` schema, with failed conversions."""
     found = {f.name: f.dataType for f in df.schema.fields}
     rows = []
-    for f in contract.fields:
+    for f in expected.fields:
         if f.name not in found:
             rows.append((f.name, f.dataType.simpleString(), None, "missing", None))
         elif found[f.name] == f.dataType:
             rows.append((f.name, f.dataType.simpleString(), found[f.name].simpleString(), "ok", None))
         else:
             rows.append((f.name, f.dataType.simpleString(), found[f.name].simpleString(), "mistyped", (found[f.name], f.dataType)))
-    contracted = {f.name for f in contract.fields}
+    declared = {f.name for f in expected.fields}
     for name, dtype in found.items():
-        if name not in contracted:
+        if name not in declared:
             rows.append((name, None, dtype.simpleString(), "extra", None))
     mistyped = [(r[0], r[4]) for r in rows if r[3] == "mistyped"]
     counts = df.agg(

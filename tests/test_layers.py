@@ -170,3 +170,15 @@ def test_check_schema_on_legacy(spark, root):
         " OR time_position <> floor(time_position))) FROM bronze_legacy"
     ).fetchone()[0]
     assert rows["time_position"].failed_values == want
+
+
+def test_slicing_written_gold_matches_slice_facts(spark, root, tmp_path):
+    out = str(tmp_path / "gold")
+    layers.build_gold(spark, table_path(root, "silver_states"), out)
+    t = {name: spark.read.parquet(f"{out}/{name}") for name in layers.GOLD_TABLES}
+    sliced = gold.slice_fact(t["country_ranking"], t["dim_date"], t["dim_region"])
+    want = gold.slice_facts(read_silver(spark, root)).where("fact = 'country_ranking'")
+    got = Counter(rows_of_spark(sliced.select("ingest_date", "region", "origin_country", "observations", "distinct_aircraft")))
+    assert got == Counter(
+        rows_of_spark(want.select("ingest_date", "region", "origin_country", "observations", "distinct_aircraft"))
+    )
