@@ -67,3 +67,11 @@ CHEAP_QUERIES = [
 def test_no_nested_loop_or_cartesian_joins(spark, name):
     p = plan(getattr(catalog, name)(spark, f"{data_dir()}/sf0.001"))
     assert "CartesianProduct" not in p and "NestedLoopJoin" not in p
+
+
+def test_dimensions_are_broadcast_at_run_time(spark, root):
+    df = catalog.star_join_traffic(spark, root)
+    df.collect()
+    final = plan(df)
+    assert "isFinalPlan=true" in final
+    assert "BroadcastHashJoin" in final
