@@ -374,3 +374,7 @@ def emergency_squawks(spark: SparkSession, root: str) -> DataFrame:
 
 def position_source_mix(spark: SparkSession, root: str) -> DataFrame:
     return bronze_reports.position_source_mix(read_bronze(spark, root))
+
+
+def ground_turnarounds(spark: SparkSession, root: str) -> DataFrame:
+    return tracks.ground_turnarounds(read_silver(spark, root))

@@ -124,6 +124,7 @@ def test_bucketed_scan_does_not_depend_on_splitting(spark, root, bucket_s, hot_r
         tracks.aircraft_callsign_history,
         tracks.track_distance_daily,
         tracks.implausible_jumps,
+        tracks.ground_turnarounds,
     )
     for fn in fns:
         a = Counter(rows_of_spark(fn(silver)))
