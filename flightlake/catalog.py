@@ -378,3 +378,7 @@ def position_source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def ground_turnarounds(spark: SparkSession, root: str) -> DataFrame:
     return tracks.ground_turnarounds(read_silver(spark, root))
+
+
+def squawk_changes(spark: SparkSession, root: str) -> DataFrame:
+    return tracks.squawk_changes(read_bronze(spark, root))
