@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions.columns import day_of_week, hour_index, utc_date
-from flightlake.schemas import FALLBACK_REGION, REGION_BOXES
+from flightlake.schemas import FALLBACK_REGION
 
 
 def _not_nan(c: str):
