@@ -73,6 +73,22 @@ def classify_region(
     return F.lit(fallback) if expr is None else expr.otherwise(F.lit(fallback))
 
 
+def observation_count() -> Column:
+    """Rows in the group."""
+    return F.count(F.lit(1))
+
+
+def distinct_aircraft(address: str | Column = "icao24") -> Column:
+    """Exact number of distinct non-null addresses in the group."""
+    return F.count_distinct(col_of(address))
+
+
+def flight_status_counts(flag: str | Column = "on_ground") -> list[Column]:
+    """(airborne, grounded): rows flagged false and true; 0 when none."""
+    f = col_of(flag)
+    return [F.count_if(~f).alias("airborne"), F.count_if(f).alias("grounded")]
+
+
 def exact_mean(c: str | Column, units_per_whole: int, steps_per_whole: int) -> Column:
     """Exact mean of ``c`` rounded to steps of ``1 / steps_per_whole``.
 

@@ -17,6 +17,9 @@ from flightlake.functions.columns import (
     airborne_mean_altitude,
     airborne_mean_speed,
     day_of_week,
+    distinct_aircraft,
+    flight_status_counts,
+    observation_count,
 )
 
 HOURLY_GRAIN = ("ingest_date", "hour", "region")
@@ -26,10 +29,9 @@ COUNTRY_GRAIN = ("origin_country", "ingest_date", "region")
 def hourly_traffic(silver: DataFrame) -> DataFrame:
     """Observations, aircraft, flight status and airborne means per date, hour and region."""
     return silver.groupBy(*HOURLY_GRAIN).agg(
-        F.count(F.lit(1)).alias("observations"),
-        F.count_distinct("icao24").alias("distinct_aircraft"),
-        F.count_if(~F.col("on_ground")).alias("airborne"),
-        F.count_if(F.col("on_ground")).alias("grounded"),
+        observation_count().alias("observations"),
+        distinct_aircraft().alias("distinct_aircraft"),
+        *flight_status_counts(),
         airborne_mean_altitude().alias("avg_altitude_m"),
         airborne_mean_speed().alias("avg_speed_kmh"),
     )
@@ -45,8 +47,8 @@ def region_density(silver: DataFrame) -> DataFrame:
 def country_ranking(silver: DataFrame) -> DataFrame:
     """Observations and aircraft per country of registration, date and region."""
     return silver.groupBy(*COUNTRY_GRAIN).agg(
-        F.count(F.lit(1)).alias("observations"),
-        F.count_distinct("icao24").alias("distinct_aircraft"),
+        observation_count().alias("observations"),
+        distinct_aircraft().alias("distinct_aircraft"),
     )
 
 
