@@ -24,6 +24,22 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     return reader.parquet(table_path(root, name))
 
 
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the session has cores.
+
+    For CPU-heavy or multi-pass work (decoding documents, fitting models) on a
+    table stored as a few large row groups. Inputs with at least one split per
+    core, which is any table of real size, are returned as they are, with no
+    shuffle. Streaming inputs are returned as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bronze_states", BRONZE)
 
