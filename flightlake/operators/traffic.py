@@ -188,46 +188,52 @@ def region_day_over_day(silver: DataFrame) -> DataFrame:
 def rolling_24h_region_traffic(silver: DataFrame, hours: int = 24) -> DataFrame:
     """Hourly and trailing-window observations and distinct aircraft per region.
 
-    The trailing distinct count avoids copying each aircraft into every window
-    it touches. Each (region, aircraft) is reduced to the hours it was seen;
-    consecutive sightings extend one coverage interval, and each sighting adds
-    +1 where its new coverage starts and -1 where it ends. A running sum of
-    these changes over the region's hours gives the distinct count. All windows
-    run over per-hour rows, whose number is bounded by the time span.
+    One pass: silver is aggregated to (region, hour, aircraft) counts. The
+    trailing distinct count avoids copying each aircraft into every window it
+    touches: consecutive sightings of a (region, aircraft) extend one coverage
+    interval, so each sighting contributes +1 where its new coverage starts and
+    -1 where it ends. Every aggregate row emits those two changes and its
+    hour's observations; summed per (region, hour), a running sum of the
+    changes is the distinct count and a range sum of the observations is the
+    trailing total. Windows run over per-hour rows, bounded by the time span.
     """
-    hi = hour_index()
-    by_hour = silver.groupBy("region", "ingest_date", "hour").agg(F.count(F.lit(1)).alias("observations"))
-    by_hour = by_hour.withColumn("h", hour_index())
-    per_region_hours = Window.partitionBy("region").orderBy("h").rangeBetween(-(hours - 1), 0)
-    counts = by_hour.withColumn("observations_24h", F.sum("observations").over(per_region_hours))
-
-    seen = silver.where(F.col("icao24").isNotNull()).select("region", "icao24", hi.alias("h")).distinct()
+    base = silver.groupBy("region", hour_index().alias("h"), "icao24").agg(F.count(F.lit(1)).alias("n"))
+    counted = F.col("icao24").isNotNull().cast("int")
     prev = F.lag("h").over(Window.partitionBy("region", "icao24").orderBy("h"))
-    starts = seen.select(
+    start = F.greatest(F.col("h"), F.coalesce(prev + F.lit(hours), F.col("h")))
+
+    def event(h, delta, n):
+        return F.struct(h.alias("h"), delta.alias("delta"), n.alias("n"))
+
+    events = base.withColumn("_start", start).select(
         "region",
-        F.greatest(F.col("h"), F.coalesce(prev + F.lit(hours), F.col("h"))).alias("h"),
-        F.lit(1).alias("delta"),
-    )
-    ends = seen.select("region", (F.col("h") + F.lit(hours)).alias("h"), F.lit(-1).alias("delta"))
-    deltas = starts.unionByName(ends).groupBy("region", "h").agg(F.sum("delta").alias("delta"))
-    running = deltas.withColumn(
-        "distinct_aircraft_24h",
-        F.sum("delta").over(Window.partitionBy("region").orderBy("h").rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    # The running sum holds at every change point; an hour takes the value of the
-    # latest change point at or before it, found with an as-of lookup over the
-    # union of both row sets ordered by hour.
-    marks = counts.select("region", "h", F.lit(None).cast("bigint").alias("distinct_aircraft_24h"), F.lit(1).alias("is_out"))
-    points = running.select("region", "h", F.col("distinct_aircraft_24h").cast("bigint"), F.lit(0).alias("is_out"))
-    asof = Window.partitionBy("region").orderBy("h", "is_out").rowsBetween(Window.unboundedPreceding, 0)
-    filled = (
-        marks.unionByName(points)
-        .withColumn("value", F.last("distinct_aircraft_24h", ignorenulls=True).over(asof))
-        .where(F.col("is_out") == 1)
-        .select("region", "h", F.coalesce("value", F.lit(0)).cast("bigint").alias("distinct_aircraft_24h"))
-    )
-    return counts.join(filled, ["region", "h"], "inner").select(
-        "region", "ingest_date", "hour", "observations", "observations_24h", "distinct_aircraft_24h"
+        F.explode(
+            F.array(
+                event(F.col("_start"), counted, F.lit(0).cast("bigint")),
+                event(F.col("h") + F.lit(hours), -counted, F.lit(0).cast("bigint")),
+                event(F.col("h"), F.lit(0), F.col("n")),
+            )
+        ).alias("e"),
+    ).select("region", "e.*")
+    per_hour = events.groupBy("region", "h").agg(F.sum("delta").alias("delta"), F.sum("n").alias("observations"))
+    ordered = Window.partitionBy("region").orderBy("h")
+    return (
+        per_hour.select(
+            "region",
+            "h",
+            "observations",
+            F.sum("observations").over(ordered.rangeBetween(-(hours - 1), 0)).alias("observations_24h"),
+            F.sum("delta").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("distinct_aircraft_24h"),
+        )
+        .where(F.col("observations") > 0)
+        .select(
+            "region",
+            F.date_from_unix_date(F.floor(F.col("h") / 24).cast("int")).alias("ingest_date"),
+            F.pmod(F.col("h"), F.lit(24)).cast("int").alias("hour"),
+            "observations",
+            "observations_24h",
+            "distinct_aircraft_24h",
+        )
     )
 
 
