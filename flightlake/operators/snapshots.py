@@ -18,6 +18,7 @@ from flightlake.sources.payloads import (
     _doc,
     ingestion_time,
     is_object,
+    payload_issue,
     snapshot_time,
     states_of,
     value_at,
@@ -26,13 +27,18 @@ from flightlake.sources.payloads import (
 
 
 def parsed_snapshots(payloads: DataFrame) -> DataFrame:
-    """Parseable bodies (JSON objects), with their state list, empty when missing or malformed."""
+    """Parseable bodies (JSON objects) with their vectors; none when ``states`` is
+    missing, null, empty or not a list of lists."""
     docs = with_doc(payloads).where(is_object(_doc()))
+    empty = F.array().cast("array<variant>")
+    vectors = F.when(payload_issue(_doc()) == F.lit("bad_states"), empty).otherwise(
+        F.coalesce(states_of(_doc()), empty)
+    )
     return docs.select(
         "payload_id",
         "landed_ts",
         snapshot_time(_doc()).alias("time_d"),
-        F.coalesce(states_of(_doc()), F.array().cast("array<variant>")).alias("states"),
+        vectors.alias("states"),
     )
 
 

@@ -316,6 +316,9 @@ def test_edge_documents(spark):
     assert second.api_time == 0 and second.hour == 0
     reasons = {r.payload_id: r.reason for r in docs.invalid_payloads(df).collect()}
     assert reasons == {2: "no_time", 3: "no_states", 4: "no_states", 5: "unparseable", 6: "not_object", 7: "bad_states"}
+    profile = {r.payload_id: (r.api_time_iso, r.in_box, r.with_position, r.airborne) for r in snapshots.snapshot_profile(df).collect()}
+    assert profile[2] == ("?", 1, 1, 0) and profile[4] == ("2024-01-06T23:05:00+00:00", 0, 0, 0)
+    assert profile[7] == ("2024-01-06T23:05:00+00:00", 0, 0, 0) and 5 not in profile and 6 not in profile
 
 
 def test_archive_reads_back_as_landed_documents(spark, root, tmp_path):
