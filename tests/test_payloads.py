@@ -330,3 +330,10 @@ def test_archive_reads_back_as_landed_documents(spark, root, tmp_path):
     again = Counter(rows_of_spark(docs.decode_payloads(landed).select(*cols)))
     direct = Counter(rows_of_spark(docs.decode_payloads(table).select(*cols)))
     assert again == direct
+
+
+def test_duplicate_payloads_same_with_and_without_broadcast(spark, root):
+    table = catalog.read_payloads(spark, root)
+    broadcast = Counter(rows_of_spark(docs.duplicate_payloads(table)))
+    shuffled = Counter(rows_of_spark(docs.duplicate_payloads(table, max_broadcast=0)))
+    assert broadcast == shuffled and sum(broadcast.values()) >= 1
