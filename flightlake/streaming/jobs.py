@@ -37,6 +37,20 @@ def read_stream(spark: SparkSession, folder: str, table: str, schema) -> DataFra
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spilled to local disk, checkpointed).
+
+    For state that grows with the number of keys, such as first-copy dedup or
+    sessions. It is a session setting read when a query starts; a checkpoint
+    must keep the provider it was created with.
+    """
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -138,12 +152,17 @@ def first_copy_updates(bronze: DataFrame) -> DataFrame:
     )
 
 
-def dedup_positions_stream(spark: SparkSession, bronze: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+def dedup_positions_stream(
+    spark: SparkSession, bronze: DataFrame, out_dir: str, checkpoint_dir: str, rocksdb: bool = False
+) -> None:
     """Earliest collection of each (icao24, time_position), whatever the arrival order.
 
     Update mode emits a key again only when a copy with an earlier collection
-    time arrives; each batch's updates land in their own folder.
+    time arrives; each batch's updates land in their own folder. The state
+    holds one row per key; ``rocksdb`` keeps it in the RocksDB state store.
     """
+    if rocksdb:
+        use_rocksdb_state(spark)
     q = (
         first_copy_updates(bronze)
         .writeStream.outputMode("update")
@@ -177,12 +196,17 @@ def flight_sessions(bronze: DataFrame, gap: str = "30 minutes") -> DataFrame:
     )
 
 
-def flight_sessions_stream(spark: SparkSession, bronze: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+def flight_sessions_stream(
+    spark: SparkSession, bronze: DataFrame, out_dir: str, checkpoint_dir: str, rocksdb: bool = False
+) -> None:
     """Sessions per aircraft split by silences of ``gap`` or more; late events merge sessions.
 
     Without a watermark no event is dropped for lateness, so complete output is
-    used and every batch replaces the whole session table.
+    used and every batch replaces the whole session table. ``rocksdb`` keeps
+    the session state in the RocksDB state store.
     """
+    if rocksdb:
+        use_rocksdb_state(spark)
     q = (
         flight_sessions(bronze)
         .writeStream.outputMode("complete")

@@ -82,3 +82,19 @@ def test_stream_flight_sessions(spark, root, tmp_path):
         .collect()
     ]
     assert got == _sessions_by_hand(rows)
+
+
+def test_dedup_stream_with_rocksdb_state(spark, root, tmp_path):
+    before = spark.conf.get(streams.STATE_STORE_CONF, None)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    try:
+        for _ in range(2):
+            streams.dedup_positions_stream(spark, streams.bronze_stream(spark, root), out, ckpt, rocksdb=True)
+    finally:
+        if before is None:
+            spark.conf.unset(streams.STATE_STORE_CONF)
+        else:
+            spark.conf.set(streams.STATE_STORE_CONF, before)
+    got = Counter(rows_of_spark(streams.read_first_copies(spark, out)))
+    b = read_bronze(spark, root).where(F.col("icao24").isNotNull() & F.col("time_position").isNotNull())
+    assert got == Counter(rows_of_spark(b.groupBy("icao24", "time_position").agg(F.min("ingestion_ts"))))
