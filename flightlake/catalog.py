@@ -316,20 +316,6 @@ def refresh_layers(spark: SparkSession, root: str) -> DataFrame:
     return layers.refresh_layers(spark, table_path(root, "bronze_states"), f"{work}/silver", f"{work}/gold", "all")
 
 
-def incremental_silver_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merges bronze into a silver table holding the current silver, rewriting affected dates only.
-
-    The job keeps its silver table in a fresh folder of its own, seeded with
-    the current silver, so that the partitions it rewrites or removes are its own.
-    """
-    work = new_work_dir(spark, "silver-merge")
-    table = f"{work}/silver"
-    layers.write_clustered(read_silver(spark, root), table, ("ingest_date",), ("hour", "icao24", "time_position"))
-    _, emptied = layers.merge_into_silver(spark, table, f"{work}/staging", read_bronze(spark, root))
-    layers.drop_partitions(spark, table, emptied)
-    return spark.read.schema(SILVER).parquet(table).select(*SILVER_COLUMNS)
-
-
 def harmonize_legacy_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Writes current and converted legacy bronze as one partitioned table, plus a conversion report."""
     legacy = read_legacy_bronze(spark, root)

@@ -11,7 +11,7 @@ from flightlake.plans import layers
 from flightlake.schemas import BRONZE, SILVER, SILVER_COLUMNS
 from flightlake.sources.tables import read_bronze, read_silver, table_path
 from tests.conftest import data_dir
-from tests.helpers import assert_same_rows, duck, rows_of_spark, rows_of_sql
+from tests.helpers import duck, rows_of_spark
 
 
 @pytest.fixture(scope="module")
@@ -73,40 +73,6 @@ def test_refresh_all_twice_gives_same_counts(spark, root, tmp_path):
     assert runs[0] == runs[1] and len(runs[0]) == 6
 
 
-MERGE_SQL = """
-WITH b AS (
-  SELECT icao24, NULLIF(callsign, '') AS callsign, origin_country, time_position, longitude, latitude,
-         baro_altitude AS altitude_m, ROUND(velocity * 3.6, 1) AS speed_kmh, true_track AS heading_deg,
-         vertical_rate AS vertical_rate_ms,
-         COALESCE(on_ground, COALESCE(velocity, 0) < 1 AND COALESCE(baro_altitude, 0) <= 0) AS on_ground,
-         ingestion_ts, ingest_date, hour,
-         CASE
-           WHEN latitude BETWEEN -5.5 AND 6.0 AND longitude BETWEEN -74.0 AND -46.0 THEN 'Norte'
-           WHEN latitude BETWEEN -18.0 AND -1.0 AND longitude BETWEEN -48.0 AND -34.0 THEN 'Nordeste'
-           WHEN latitude BETWEEN -25.0 AND -14.0 AND longitude BETWEEN -61.0 AND -50.0 THEN 'Centro-Oeste'
-           WHEN latitude BETWEEN -25.5 AND -14.0 AND longitude BETWEEN -50.0 AND -39.0 THEN 'Sudeste'
-           WHEN latitude BETWEEN -34.0 AND -22.0 AND longitude BETWEEN -58.0 AND -48.0 THEN 'Sul'
-           ELSE 'Fora/Indefinido' END AS region,
-         last_contact, 1 AS src
-  FROM bronze_states WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
-u AS (SELECT * FROM b UNION ALL SELECT *, CAST(NULL AS BIGINT) AS last_contact, 0 AS src FROM silver_states),
-r AS (SELECT *, row_number() OVER (PARTITION BY icao24, time_position
-        ORDER BY ingestion_ts DESC, src DESC, last_contact DESC NULLS LAST, icao24 NULLS LAST, callsign NULLS LAST,
-                 origin_country NULLS LAST, time_position NULLS LAST, longitude NULLS LAST, latitude NULLS LAST,
-                 altitude_m NULLS LAST, speed_kmh NULLS LAST, heading_deg NULLS LAST, vertical_rate_ms NULLS LAST,
-                 on_ground NULLS LAST, ingestion_ts NULLS LAST, ingest_date NULLS LAST, hour NULLS LAST,
-                 region NULLS LAST) AS rn FROM u)
-SELECT icao24, callsign, origin_country, time_position, longitude, latitude, altitude_m, speed_kmh, heading_deg,
-       vertical_rate_ms, on_ground, ingestion_ts, ingest_date, hour, region FROM r WHERE rn = 1
-"""
-
-
-def test_incremental_merge_equals_full_rebuild(spark, root):
-    got = rows_of_spark(catalog.incremental_silver_merge(spark, root))
-    want = rows_of_sql(duck(root), MERGE_SQL)
-    assert_same_rows(got, want)
-
-
 def _text_schema(schema):
     """The schema with dates and timestamps as text, so test rows can be written as literals."""
     kinds = {"timestamp": "string", "date": "string"}
