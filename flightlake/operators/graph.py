@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.workspace import checkpoint_root
+
 
 def address_callsign_edges(silver: DataFrame) -> DataFrame:
     cs = F.col("callsign")
@@ -35,6 +37,7 @@ def address_callsign_edges(silver: DataFrame) -> DataFrame:
 
 def component_labels(addresses: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(icao24, label): the smallest address of each address's component."""
+    checkpoint_root(addresses.sparkSession)
     labels = addresses.select("icao24", F.col("icao24").alias("label")).checkpoint()
     for _ in range(max_rounds):
         by_callsign = edges.join(labels, "icao24").groupBy("callsign").agg(F.min("label").alias("cs_label"))
