@@ -37,9 +37,8 @@ def norm(v):
     if isinstance(v, int):
         return v
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
+        # Spark returns naive datetimes in the process's local zone; DuckDB returns aware ones.
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
