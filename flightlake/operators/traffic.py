@@ -134,13 +134,23 @@ def country_region_matrix(silver: DataFrame) -> DataFrame:
 
 
 def country_share_by_region(silver: DataFrame) -> DataFrame:
-    per_country = silver.groupBy("ingest_date", "region", "origin_country").agg(
-        F.count_distinct("icao24").alias("aircraft")
-    )
-    per_region = silver.groupBy("ingest_date", "region").agg(
-        F.count_distinct("icao24").alias("region_aircraft")
+    """Each country's share of the distinct aircraft per date and region.
+
+    Both levels (date, region, country) and (date, region) come from one
+    grouping-sets aggregation, so silver is read once. The region total reaches
+    its countries through a window over the aggregated rows of each
+    (date, region): one row per country plus the total.
+    """
+    levels = silver.groupingSets(
+        [["ingest_date", "region", "origin_country"], ["ingest_date", "region"]],
+        "ingest_date",
+        "region",
+        "origin_country",
+    ).agg(F.count_distinct("icao24").alias("aircraft"), F.grouping("origin_country").alias("_all_countries"))
+    total = F.max(F.when(F.col("_all_countries") == 1, F.col("aircraft"))).over(
+        Window.partitionBy("ingest_date", "region")
     )
-    return per_country.join(per_region, ["ingest_date", "region"], "inner").select(
+    return levels.withColumn("region_aircraft", total).where(F.col("_all_countries") == 0).select(
         "ingest_date",
         "region",
         "origin_country",
