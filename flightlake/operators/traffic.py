@@ -266,20 +266,33 @@ def traffic_rollup(silver: DataFrame) -> DataFrame:
 
 
 def weekday_hour_profile(silver: DataFrame) -> DataFrame:
-    dow = day_of_week("ingest_date").cast("int")
-    obs = silver.groupBy(dow.alias("day_of_week"), "hour").agg(F.count(F.lit(1)).alias("observations"))
-    dates = (
-        silver.select("ingest_date")
-        .distinct()
-        .groupBy(day_of_week("ingest_date").cast("int").alias("day_of_week"))
-        .agg(F.count(F.lit(1)).alias("dates"))
+    """Observations per weekday and hour, averaged over the dates of that weekday.
+
+    One grouping-sets aggregation gives both the (weekday, hour) counts and the
+    distinct dates per weekday (whatever their hours); a window over the
+    aggregated rows of each weekday hands the date count to its hours.
+    """
+    dow = day_of_week("ingest_date").cast("int").alias("day_of_week")
+    levels = (
+        silver.select(dow, "hour", "ingest_date")
+        .groupingSets([["day_of_week", "hour"], ["day_of_week"]], "day_of_week", "hour")
+        .agg(
+            F.count(F.lit(1)).alias("observations"),
+            F.count_distinct("ingest_date").alias("_dates"),
+            F.grouping("hour").alias("_all_hours"),
+        )
     )
-    return obs.join(dates, "day_of_week", "inner").select(
-        "day_of_week",
-        "hour",
-        "dates",
-        "observations",
-        (F.col("observations") / F.col("dates")).alias("avg_observations"),
+    dates = F.max(F.when(F.col("_all_hours") == 1, F.col("_dates"))).over(Window.partitionBy("day_of_week"))
+    return (
+        levels.withColumn("dates", dates)
+        .where(F.col("_all_hours") == 0)
+        .select(
+            "day_of_week",
+            "hour",
+            "dates",
+            "observations",
+            (F.col("observations") / F.col("dates")).alias("avg_observations"),
+        )
     )
 
 
