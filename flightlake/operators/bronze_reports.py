@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions.columns import in_box, infer_on_ground, round_half_up, utc_date, utc_hour
-from flightlake.operators.silver import silver_from_bronze
 from flightlake.schemas import BRONZE_COLUMNS, COLLECTION_BOX, Box
 
 
@@ -146,12 +145,31 @@ def filter_collection_box(bronze: DataFrame, box: Box = COLLECTION_BOX) -> DataF
 
 
 def dedup_audit(bronze: DataFrame) -> DataFrame:
-    """Per bronze partition: rows collected, rows with a position, rows kept by silver."""
+    """Per bronze partition: rows collected, rows with a position, rows kept by silver.
+
+    A key's kept row is its latest collected positioned copy, so the partition
+    it lands in is found with a grouped ``max_by`` over collection time (a hash
+    aggregate, combined map-side) instead of the full silver dedup; how ties
+    are broken does not change the counts.
+    """
+    positioned = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     collected = bronze.groupBy("ingest_date", "hour").agg(
         F.count(F.lit(1)).alias("bronze_rows"),
-        F.count_if(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("positioned_rows"),
+        F.count_if(positioned).alias("positioned_rows"),
+    )
+    slot = F.unix_date("ingest_date").cast("bigint") * F.lit(24) + F.col("hour").cast("bigint")
+    kept = (
+        bronze.where(positioned)
+        .groupBy("icao24", "time_position")
+        .agg(F.max_by(slot, F.col("ingestion_ts")).alias("_slot"))
+        .groupBy("_slot")
+        .agg(F.count(F.lit(1)).alias("kept_rows"))
+        .select(
+            F.date_from_unix_date(F.floor(F.col("_slot") / 24).cast("int")).alias("ingest_date"),
+            F.pmod(F.col("_slot"), F.lit(24)).cast("int").alias("hour"),
+            "kept_rows",
+        )
     )
-    kept = silver_from_bronze(bronze).groupBy("ingest_date", "hour").agg(F.count(F.lit(1)).alias("kept_rows"))
     return (
         collected.join(kept, ["ingest_date", "hour"], "left")
         .withColumn("kept_rows", F.coalesce("kept_rows", F.lit(0)))
