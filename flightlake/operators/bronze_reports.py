@@ -85,23 +85,29 @@ def position_age_report(bronze: DataFrame, stale_after: int = 60) -> DataFrame:
 def collection_gaps(bronze: DataFrame) -> DataFrame:
     """UTC hours of the collected span with no collection or with more than one.
 
-    The span is expanded to one row per hour from a one-row aggregate, so the
-    generated grid is bounded by the span's length, not by the data.
+    One pass: collections are counted per UTC hour, and the hours without any
+    are the gaps between consecutive collected hours, emitted from a lag over
+    the per-hour rows (one row per hour of the span, so ordering them all in
+    one window is bounded by the span's length, not by the data).
     """
     h = F.floor(F.unix_micros("ingestion_ts") / F.lit(3_600_000_000))
     per_hour = bronze.select(h.alias("h"), "ingestion_ts").groupBy("h").agg(
         F.count_distinct("ingestion_ts").alias("collections")
     )
-    span = bronze.agg(F.min(h).alias("lo"), F.max(h).alias("hi"))
-    grid = span.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("h"))
-    return (
-        grid.join(per_hour, "h", "left")
-        .select(
-            F.date_from_unix_date(F.floor(F.col("h") / 24).cast("int")).alias("ingest_date"),
-            F.pmod(F.col("h"), F.lit(24)).cast("int").alias("hour"),
-            F.coalesce("collections", F.lit(0)).alias("collections"),
-        )
-        .where(F.col("collections") != 1)
+    per_hour = per_hour.withColumn("_prev", F.lag("h").over(Window.orderBy("h")))
+    prev = F.col("_prev")
+    missing = F.when(
+        prev.isNotNull() & (F.col("h") - prev > 1),
+        F.transform(F.sequence(prev + 1, F.col("h") - 1), lambda m: F.struct(m.alias("h"), F.lit(0).cast("bigint").alias("collections"))),
+    )
+    own = F.when(F.col("collections") != 1, F.array(F.struct(F.col("h").alias("h"), F.col("collections").alias("collections"))))
+    rows = per_hour.select(
+        F.explode(F.concat(F.coalesce(missing, F.array()), F.coalesce(own, F.array()))).alias("r")
+    ).select("r.*")
+    return rows.select(
+        F.date_from_unix_date(F.floor(F.col("h") / 24).cast("int")).alias("ingest_date"),
+        F.pmod(F.col("h"), F.lit(24)).cast("int").alias("hour"),
+        "collections",
     )
 
 
