@@ -112,3 +112,13 @@ def test_region_edges(spark):
     pts = spark.createDataFrame([(-3.0, -47.0), (-23.0, -52.0), (-25.4, -49.3), (-10.0, -55.0), (-15.8, -47.9)], "lat double, lon double")
     got = [r[0] for r in pts.select(classify_region("lat", "lon")).collect()]
     assert got == ["Norte", "Centro-Oeste", "Sudeste", "Fora/Indefinido", "Nordeste"]
+
+
+def test_collection_gaps_on_made_up_times(spark):
+    # Made-up collection times: 10:05, a rerun at 10:40, nothing at 11 and 12, then 13:05.
+    times = ["2024-01-01 10:05:00", "2024-01-01 10:40:00", "2024-01-01 13:05:00"]
+    df = spark.createDataFrame([(t,) for t in times], "t string").selectExpr("CAST(t AS TIMESTAMP) AS ingestion_ts")
+    got = sorted((r.ingest_date.isoformat(), r.hour, r.collections) for r in bronze_reports.collection_gaps(df).collect())
+    assert got == [("2024-01-01", 10, 2), ("2024-01-01", 11, 0), ("2024-01-01", 12, 0)]
+    single = df.limit(1)
+    assert bronze_reports.collection_gaps(single).count() == 0
