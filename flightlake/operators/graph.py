@@ -1,21 +1,10 @@
-"""Connected components of transponder addresses linked by shared callsigns.
+"""Connected components of graphs given as tables of edges, and address groups built on them.
 
-The graph is bipartite: addresses on one side, callsigns on the other, one edge
-per distinct (address, callsign) pair seen in silver. Components are found by
-min-label propagation with pointer jumping, entirely in DataFrames:
-
-1. every address starts labelled with itself;
-2. each callsign takes the smallest label among its addresses, and each
-   address the smallest label among its callsigns (two grouped minimums,
-   combined map-side, so a callsign shared by very many addresses is not a
-   hot group);
-3. each label is replaced by its own label (pointer jumping), which roughly
-   halves chain lengths per round.
-
-Labels only decrease and always name an address of the same component, so the
-fixed point labels every address with its component's smallest address. The
-loop runs until no label changes; each round's labels are checkpointed to cut
-lineage. No pairs of addresses are ever generated.
+``connected_components`` alternates two steps until nothing changes: every node
+ties its larger neighbours to the smallest node around it, then itself and its
+smaller neighbours. Each component ends as a star around its smallest node, after a number of
+passes that grows with the logarithm of the longest chain. A busy node is
+aggregated (combined before the shuffle) and joined (which adaptive execution splits), never gathered.
 """
 
 from __future__ import annotations
@@ -26,63 +15,67 @@ from pyspark.sql import functions as F
 from flightlake.workspace import checkpoint_root
 
 
-def address_callsign_edges(silver: DataFrame) -> DataFrame:
-    cs = F.col("callsign")
-    return (
-        silver.where(F.col("icao24").isNotNull() & cs.isNotNull() & (cs != F.lit("")))
-        .select("icao24", "callsign")
-        .distinct()
-    )
+def _tie_larger(edges: DataFrame) -> DataFrame:
+    around = edges.union(edges.select("b", "a")).toDF("node", "other")
+    least = around.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+    return around.where("other > node").join(least, "node").select(F.col("other").alias("a"), F.col("least").alias("b"))
 
 
-def component_labels(addresses: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(icao24, label): the smallest address of each address's component."""
-    checkpoint_root(addresses.sparkSession)
-    labels = addresses.select("icao24", F.col("icao24").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        by_callsign = edges.join(labels, "icao24").groupBy("callsign").agg(F.min("label").alias("cs_label"))
-        offered = edges.join(by_callsign, "callsign").groupBy("icao24").agg(F.min("cs_label").alias("offer"))
-        step = labels.join(offered, "icao24", "left").select(
-            "icao24", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        parent = step.select(F.col("icao24").alias("_p"), F.col("label").alias("_pl"))
-        jumped = (
-            step.join(parent, step["label"] == parent["_p"], "left")
-            .select("icao24", F.least("label", F.coalesce("_pl", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "icao24")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+def _tie_smaller(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.where("a <> b").union(least)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, its smallest linked node, for every node of ``edges`` (columns ``a`` and ``b``).
+
+    Both columns have the same type, of any kind that sorts. Edges with a null end, or from a node to itself, are
+    left out; a node without other edges is not returned. Each pass is checkpointed to shared storage.
+    """
+    checkpoint_root(edges.sparkSession)
+    now = (
+        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    )
+    before = None
+    while True:
+        mark = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if mark == before or not mark[0]:
+            break
+        before = mark
+        now = _tie_smaller(_tie_larger(now)).distinct().checkpoint()
+    stars = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return stars.union(now.select("b", "b").distinct())
 
 
 def callsign_address_groups(silver: DataFrame) -> DataFrame:
-    """Per address: its group (smallest linked address), group size and callsigns in the group."""
-    addresses = silver.where(F.col("icao24").isNotNull()).select("icao24").distinct()
-    edges = address_callsign_edges(silver)
-    labels = component_labels(addresses, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    callsigns = (
-        edges.join(labels, "icao24")
-        .select("label", "callsign")
+    """Per address: its group (smallest linked address), group size and callsigns in the group.
+
+    Silver is read once. An address is linked to the smallest address of each of its callsigns, which joins
+    the same groups as linking all pairs.
+    """
+    checkpoint_root(silver.sparkSession)
+    pairs = silver.where(F.col("icao24").isNotNull()).select("icao24", F.nullif("callsign", F.lit("")).alias("callsign"))
+    pairs = pairs.distinct().checkpoint()
+    called = pairs.where("callsign is not null")
+    firsts = called.groupBy("callsign").agg(F.min("icao24").alias("first"))
+    links = called.join(firsts, "callsign").select(F.col("icao24").alias("a"), F.col("first").alias("b"))
+    components = connected_components(links)
+    labels = (
+        pairs.select("icao24")
         .distinct()
-        .groupBy("label")
-        .agg(F.count(F.lit(1)).alias("callsigns"))
+        .join(components, F.col("icao24") == F.col("node"), "left")
+        .select("icao24", F.coalesce("component", "icao24").alias("group_id"))
+    )
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    # A callsign lies in one group, so counting callsigns by the group of their first address is enough.
+    callsigns = (
+        firsts.join(labels, F.col("first") == F.col("icao24")).groupBy("group_id").agg(F.count(F.lit(1)).alias("callsigns"))
     )
     return (
-        labels.join(sizes, "label")
-        .join(callsigns, "label", "left")
+        labels.join(sizes, "group_id")
+        .join(callsigns, "group_id", "left")
         .select(
-            "icao24",
-            F.col("label").alias("group_id"),
-            "group_size",
-            F.coalesce("callsigns", F.lit(0)).cast("bigint").alias("callsigns"),
+            "icao24", "group_id", "group_size", F.coalesce("callsigns", F.lit(0)).cast("bigint").alias("callsigns")
         )
     )
