@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,12 @@ class CachedTokenizer:
         return [b"".join(row) for row in found]
 
 
+@cache
+def tokenizer_at(path: str) -> CachedTokenizer:
+    """One for each process, so that later tasks know the parts of earlier ones."""
+    return CachedTokenizer(path)
+
+
 @dataclass(slots=True)
 class Piece:
     """``length`` tokens of an example from ``start`` on; the example bears loss from ``loss_from`` on."""
@@ -207,7 +214,7 @@ def pack_examples(
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = CachedTokenizer(tokenizer_path)
+        tokenizer = tokenizer_at(tokenizer_path)
         packer = Packer(max_tokens, max_segments, max_loss_tokens, pool)
         sequence_id = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
