@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SPACE = r"[\x20\x09-\x0D]"
+_SPACE = " \t\n\v\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def line_key(line: Column) -> Column:
-    """The line without white space at its ends, in lower case."""
-    return F.translate(F.regexp_replace(line, rf"^{_SPACE}+|{_SPACE}+$", ""), _UPPER, _LOWER)
+    """The line without white space at its ends, with A-Z in lower case."""
+    bare = F.btrim(line, F.lit(_SPACE))
+    # lower() is much faster and the same where all characters are ASCII.
+    return F.when(F.octet_length(bare) == F.length(bare), F.lower(bare)).otherwise(F.translate(bare, _UPPER, _LOWER))
 
 
 def lines_of(text: Column) -> Column:
