@@ -4,6 +4,7 @@ Only the first ``length`` bytes of a suffix matter here, so the difference-cover
 suffix arrays needs a single level. The cover is a set of residues such that any two positions have a
 shift, smaller than its period, that moves both onto covered residues. Hence:
 
+0. *Set copies aside.* A text that equals one of a smaller id is removed whole.
 1. *Sort the sample.* Covered positions are named by the bytes that any repeated passage around
    them must share, and the names are sorted by range. Two equal passages always share a name.
 2. *Merge the rest.* Only suffixes close before a repeated name can begin a repeated
@@ -17,7 +18,8 @@ compressed list of keys and gets back one bit for each key, so no position ever
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, cached_property
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -37,6 +39,7 @@ _REQUEST = "step int, slot int, block long, keys binary, ids binary"
 _REPLY = "block long, step int, slot int, bits binary"
 
 
+@cache
 def _powers(base: int) -> np.ndarray:
     return np.cumprod(np.full(_STRETCH + 4096, base % 2**64, np.uint64))
 
@@ -70,40 +73,146 @@ def _widen(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
+@cache
+def _pattern(bits: int) -> np.ndarray:
+    """Which of the first ``2 ** bits`` positions of a text are covered."""
+    return np.resize(np.isin(np.arange(PERIOD), COVER), 1 << bits)
+
+
 class Block:
-    """Some documents, by id, with their bytes one after another."""
-
-    def __init__(self, ids: np.ndarray, sizes: np.ndarray, data: bytes, length: int):
-        self.ids, self.sizes, self.length = ids, sizes, length
-        self.data = np.frombuffer(data, np.uint8)
-        self.begins = np.cumsum(sizes) - sizes
-
-    def _starts(self, size: int) -> np.ndarray:
-        """Whether a string of ``size`` bytes that begins here ends in the same document."""
-        fits = np.zeros(len(self.data), bool)
-        for begin, count in zip(self.begins, self.sizes, strict=True):
-            fits[begin : begin + max(0, count - size + 1)] = True
+    """Some documents, by id, with their bytes one after another.
+
+    Step 0 asks for each text whether another document has it too, step 1 for each name of
+    the sample, step 2 for each prefix. Every step uses the replies to the steps before it.
+    """
+
+    def __init__(self, row: pd.Series, replies: pd.DataFrame | None, length: int, width: int, slots: int):
+        import zstandard
+
+        self.number, self.length, self.width, self.slots, self.replies = row["block"], length, width, slots, replies
+        self.all_ids, self.all_sizes = np.asarray(row["ids"]), np.asarray(row["sizes"])
+        self.all_data = zstandard.decompress(row["data"])
+
+    @cached_property
+    def texts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A hash of every text of at least ``length`` bytes, its document's id and its place in the block."""
+        ends = np.cumsum(self.all_sizes)
+        long = np.flatnonzero(self.all_sizes >= self.length)
+        view = memoryview(self.all_data)
+        hashes = [
+            int.from_bytes(blake2b(view[ends[i] - self.all_sizes[i] : ends[i]], digest_size=8).digest()) for i in long
+        ]
+        return np.array(hashes, np.uint64), self.all_ids[long], long
+
+    @cached_property
+    def copies(self) -> np.ndarray:
+        """Whether each document has the text of one with a smaller id."""
+        keys, ids, places = self.texts
+        out = np.zeros(len(self.all_ids), bool)
+        out[places[self._is_later(0, keys, ids)]] = True
+        return out
+
+    @cached_property
+    def kept(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, first positions and sizes of the documents that are no copies, and their joined bytes."""
+        sizes = self.all_sizes[~self.copies]
+        data = np.frombuffer(self.all_data, np.uint8)[np.repeat(~self.copies, self.all_sizes)]
+        return self.all_ids[~self.copies], np.cumsum(sizes) - sizes, sizes, data
+
+    def _starts(self, size: int, covered: bool) -> np.ndarray:
+        """Positions of strings of ``size`` bytes that end in the same document; only covered ones, if so asked."""
+        _, begins, sizes, data = self.kept
+        fits = np.zeros(len(data), bool)
+        pattern = _pattern(int(sizes.max(initial=1)).bit_length()) if covered else None
+        for begin, count in zip(begins.tolist(), (sizes - size + 1).tolist(), strict=True):
+            if count > 0:
+                fits[begin : begin + count] = pattern[:count] if covered else True
         return fits
 
-    def sample(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+    @cached_property
+    def sample(self) -> tuple[np.ndarray, np.ndarray]:
         """Covered positions and their names of ``width`` bits."""
         size = self.length - PERIOD + 1
-        residue = (np.arange(len(self.data)) - np.repeat(self.begins, self.sizes)) % PERIOD
-        places = np.flatnonzero(np.isin(residue, COVER) & self._starts(size))
-        return places, window_hashes(self.data, size)[places] >> np.uint64(64 - width)
-
-    def suffixes(self, width: int, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions less than a period before a repeated name, with the hash of their whole prefix."""
-        places, names = self.sample(width)
-        near = np.zeros(len(self.data) + 1, np.int32)
-        found = places[_within(repeated, names)]
+        places = np.flatnonzero(self._starts(size, covered=True))
+        return places, window_hashes(self.kept[3], size)[places] >> np.uint64(64 - self.width)
+
+    @cached_property
+    def names(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct names in order, and whether the block itself has them more than once."""
+        names = np.sort(self.sample[1])
+        begins = np.flatnonzero(np.diff(names, prepend=~names[:1]))
+        return names[begins], np.diff(begins, append=len(names)) > 1
+
+    @cached_property
+    def prefixes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions less than a period before a repeated name, the hash of their prefix and their document."""
+        ids, begins, _, data = self.kept
+        places, found = self.sample
+        names, twice = self.names
+        found = places[_within(names[self._answers(1, names, self.width) | twice], found)]
+        near = np.zeros(len(data) + 1, np.int8)
         np.add.at(near, np.maximum(found - PERIOD + 1, 0), 1)
-        np.add.at(near, found + 1, -1)
-        starts = np.flatnonzero((np.cumsum(near[:-1]) > 0) & self._starts(self.length))
-        return starts, window_hashes(self.data, self.length)[starts] if len(starts) else np.zeros(0, np.uint64)
-
-    def owners(self, places: np.ndarray) -> np.ndarray:
-        return self.ids[np.searchsorted(self.begins + self.sizes, places, side="right")]
+        np.subtract.at(near, found + 1, 1)
+        starts = np.flatnonzero((np.cumsum(near[:-1], dtype=np.int32) > 0) & self._starts(self.length, covered=False))
+        keys = window_hashes(data, self.length)[starts] if len(starts) else np.zeros(0, np.uint64)
+        return starts, keys, ids[np.searchsorted(begins, starts, side="right") - 1]
+
+    def _edges(self, keys: np.ndarray, width: int) -> list[int]:
+        """Where the sorted keys pass from one range to the next; ranges are equally wide."""
+        bounds = np.arange(1, self.slots, dtype=np.uint64) << np.uint64(width - (self.slots.bit_length() - 1))
+        return [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
+
+    def ask(self, step: int) -> list[tuple]:
+        """The distinct keys of a step, each with the smallest document that has it, dealt out to ranges."""
+        if step == 1:
+            keys, width = self.names[0], self.width
+            ids = np.zeros(len(keys), np.int64)
+        else:
+            width = 64
+            keys, ids = _first_owners(*(self.prefixes[1:] if step else self.texts[:2]))
+        edges = self._edges(keys, width)
+        return [
+            (step, slot, self.number, _squeeze(np.diff(keys[a:b], prepend=np.uint64(0))), _squeeze(ids[a:b]))
+            for slot, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
+            if b > a
+        ]
+
+    def _answers(self, step: int, keys: np.ndarray, width: int) -> np.ndarray:
+        """The bits that came back for the sorted keys of a step."""
+        edges, out = self._edges(keys, width), np.zeros(len(keys), bool)
+        replies = self.replies[self.replies["step"] == step]
+        for slot, bits in zip(replies["slot"], replies["bits"], strict=True):
+            a, b = edges[slot], edges[slot + 1]
+            out[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
+        return out
+
+    def _is_later(self, step: int, keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """For each key, whether a document smaller than its own has it."""
+        known, first = _first_owners(keys, ids)
+        if not len(known):
+            return np.zeros(0, bool)
+        at = np.searchsorted(known, keys)
+        return self._answers(step, known, 64)[at] | (first[at] < ids)
+
+    def results(self) -> Iterator[tuple]:
+        """For each document its id, its size, the removed spans and the other bytes."""
+        starts, keys, owners = self.prefixes
+        starts = starts[self._is_later(2, keys, owners)]
+        _, begins, sizes, data = self.kept
+        change = np.zeros(len(data) + 1, np.int32)
+        np.add.at(change, starts, 1)
+        np.subtract.at(change, starts + self.length, 1)
+        gone = np.cumsum(change[:-1]) > 0
+        left = iter(zip(begins.tolist(), sizes.tolist(), strict=True))
+        for doc, size, copy in zip(self.all_ids, self.all_sizes.tolist(), self.copies, strict=True):
+            if copy:
+                yield doc, size, [{"start": 0, "end": size}], b""
+                continue
+            begin, _ = next(left)
+            here = gone[begin : begin + size]
+            edges = np.flatnonzero(np.diff(here.astype(np.int8), prepend=0, append=0)).tolist()
+            spans = [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)]
+            yield doc, size, spans, data[begin : begin + size][~here].tobytes()
 
 
 def _within(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -120,19 +229,8 @@ def _first_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.
     return keys[begins], np.minimum.reduceat(owners[order], begins) if len(keys) else owners
 
 
-def _requests(step: int, block: int, keys: np.ndarray, ids: np.ndarray, width: int, slots: int) -> list[tuple]:
-    """The sorted keys, dealt out to ranges of equal width."""
-    bounds = np.arange(1, slots, dtype=np.uint64) << np.uint64(width - (slots.bit_length() - 1))
-    edges = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
-    return [
-        (step, slot, block, _squeeze(np.diff(keys[a:b], prepend=np.uint64(0))), _squeeze(ids[a:b]))
-        for slot, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
-        if b > a
-    ]
-
-
 def _compare(requests: pd.DataFrame) -> pd.DataFrame:
-    """Sort the keys of one range. A key's bit is set if another block has it in a smaller document (step 2), or at all."""
+    """Sort the keys of one range. A key's bit is set if another block has it: in a smaller document, or (step 1) at all."""
     lists = [np.cumsum(_widen(keys, np.uint64)) for keys in requests["keys"]]
     ordered = np.sort(np.concatenate(lists))
     shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
@@ -152,42 +250,6 @@ def _compare(requests: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"block": requests["block"], "step": requests["step"], "slot": requests["slot"], "bits": bits})
 
 
-def _answers(replies: pd.DataFrame, step: int, keys: np.ndarray, width: int, slots: int) -> np.ndarray:
-    """The replies to the sorted keys of one step, in the order of the keys."""
-    bounds = np.arange(1, slots, dtype=np.uint64) << np.uint64(width - (slots.bit_length() - 1))
-    edges = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
-    out = np.zeros(len(keys), bool)
-    for slot, bits in replies.loc[replies["step"] == step, ["slot", "bits"]].itertuples(index=False):
-        a, b = edges[slot], edges[slot + 1]
-        out[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
-    return out
-
-
-def _opened(row, length: int) -> Block:
-    import zstandard
-
-    return Block(np.asarray(row["ids"]), np.asarray(row["sizes"]), zstandard.decompress(row["data"]), length)
-
-
-def _names(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The block's distinct names in order, and those that it holds more than once."""
-    names = np.sort(block.sample(width)[1])
-    return np.unique(names), np.unique(names[1:][names[1:] == names[:-1]])
-
-
-def _covered(block: Block, starts: np.ndarray) -> Iterator[tuple[int, list[dict], bytes]]:
-    """For each document its id, the spans under strings that begin at ``starts``, and its other bytes."""
-    change = np.zeros(len(block.data) + 1, np.int32)
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + block.length, -1)
-    gone = np.cumsum(change[:-1]) > 0
-    for doc, begin, size in zip(block.ids, block.begins, block.sizes, strict=True):
-        here = gone[begin : begin + size]
-        edges = np.flatnonzero(np.diff(here.astype(np.int8), prepend=0, append=0)).tolist()
-        spans = [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)]
-        yield doc, spans, block.data[begin : begin + size][~here].tobytes()
-
-
 def remove_repeated_passages(
     documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 50, block_bytes: int = 2 << 20
 ) -> DataFrame:
@@ -237,44 +299,31 @@ def remove_repeated_passages(
 
     blocks = texts.mapInArrow(gather, "block long, ids array<long>, sizes array<long>, data binary")
 
-    def ask_names(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def opened(row: pd.Series, replies: pd.DataFrame | None = None) -> Block:
+        return Block(row, replies, length, width, slots)
+
+    def ask_texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for _, row in frame.iterrows():
-                names, _ = _names(_opened(row, length), width)
-                ids = np.zeros(len(names), np.int64)
-                yield pd.DataFrame(_requests(1, row["block"], names, ids, width, slots), columns=_columns(_REQUEST))
-
-    def prefixes(block: Block, replies: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        names, twice = _names(block, width)
-        repeated = np.union1d(names[_answers(replies, 1, names, width, slots)], twice)
-        starts, keys = block.suffixes(width, repeated)
-        return starts, keys, block.owners(starts)
-
-    def ask_prefixes(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
-        made = []
-        for _, row in rows.iterrows():
-            _, keys, owners = prefixes(_opened(row, length), replies)
-            made += _requests(2, row["block"], *_first_owners(keys, owners), 64, slots)
-        return pd.DataFrame(made, columns=_columns(_REQUEST))
+                yield pd.DataFrame(opened(row).ask(0), columns=_columns(_REQUEST))
+
+    def ask(step: int):
+        def run(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
+            made = [request for _, row in rows.iterrows() for request in opened(row, replies).ask(step)]
+            return pd.DataFrame(made, columns=_columns(_REQUEST))
+
+        return run
 
     def remove(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
-        made = []
-        for _, row in rows.iterrows():
-            block = _opened(row, length)
-            starts, keys, owners = prefixes(block, replies)
-            known, first = _first_owners(keys, owners)
-            elsewhere = _answers(replies, 2, known, 64, slots)
-            at = np.searchsorted(known, keys)
-            gone = starts[elsewhere[at] | (first[at] < owners)] if len(keys) else starts
-            made += [(doc, len(kept) + sum(s["end"] - s["start"] for s in spans), spans, kept) for doc, spans, kept in _covered(block, gone)]
+        made = [result for _, row in rows.iterrows() for result in opened(row, replies).results()]
         return pd.DataFrame(made, columns=["id", "n_bytes", "removed", "kept"])
 
-    # The same grouping of the same blocks each time, so that their one shuffle serves both steps.
-    by_block = partial(DataFrame.groupBy, blocks, "block")
-    names = blocks.mapInPandas(ask_names, _REQUEST).groupBy("slot").applyInPandas(_compare, _REPLY)
-    asked = by_block().cogroup(names.groupBy("block")).applyInPandas(ask_prefixes, _REQUEST)
-    both = names.union(asked.groupBy("slot").applyInPandas(_compare, _REPLY))
-    found = by_block().cogroup(both.groupBy("block")).applyInPandas(
+    # Each step groups the same blocks in the same way, so that one shuffle of them serves all steps.
+    replies = blocks.mapInPandas(ask_texts, _REQUEST).groupBy("slot").applyInPandas(_compare, _REPLY)
+    for step in (1, 2):
+        asked = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInPandas(ask(step), _REQUEST)
+        replies = replies.union(asked.groupBy("slot").applyInPandas(_compare, _REPLY))
+    found = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInPandas(
         remove, "id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
     )
     return found.select(F.nullif("id", F.lit(int(_LAST))).alias(id_col), "n_bytes", "removed", "kept")
