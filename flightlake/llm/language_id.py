@@ -170,11 +170,19 @@ def fit_language_model(
 
     Fails if there is no labelled text to learn from.
     """
-    order = Window.partitionBy("label").orderBy("hash", "text")
-    sample = (
+    labelled = (
         documents.where(may_learn)
         .select(F.col(label_col).alias("label"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("hash"))
         .where(F.col("label").isNotNull() & F.length("text").between(1, max_text_length))
+    )
+    # A hash lets through a little more than is needed, so that few texts are sorted, however many there are.
+    drawn = F.lit(False)
+    for label, count in labelled.groupBy("label").count().collect():
+        share = min(1.0, (texts_per_language + 10 * texts_per_language**0.5) / count)
+        drawn |= (F.col("label") == label) & (F.pmod("hash", F.lit(1 << 40)) < int(share * (1 << 40)))
+    order = Window.partitionBy("label").orderBy("hash", "text")
+    sample = (
+        labelled.where(drawn)
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= texts_per_language)
         .orderBy("label", "place")
