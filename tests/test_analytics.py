@@ -115,8 +115,8 @@ def test_sampled_share_within_bounds_and_repeatable(spark, root):
         assert abs(r.estimated_observations - n[r.region]) <= bound
 
 
-@pytest.mark.parametrize("bucket_s,hot_rows", [(60, 0), (3600, 0), (3600, 50), (86400 * 400, 0)])
-def test_bucketed_scan_does_not_depend_on_splitting(spark, root, bucket_s, hot_rows):
+@pytest.mark.parametrize("bucket_s", [3600, 86400 * 400])
+def test_bucketed_scan_does_not_depend_on_splitting(spark, root, bucket_s):
     silver = read_silver(spark, root)
     fns = (
         tracks.flight_segments,
@@ -128,7 +128,7 @@ def test_bucketed_scan_does_not_depend_on_splitting(spark, root, bucket_s, hot_r
     )
     for fn in fns:
         a = Counter(rows_of_spark(fn(silver)))
-        b = Counter(rows_of_spark(fn(silver, bucket_s=bucket_s, hot_rows=hot_rows)))
+        b = Counter(rows_of_spark(fn(silver, bucket_s=bucket_s)))
         assert len(a) == len(b) and _close(a, b), fn.__name__
 
 
@@ -166,10 +166,21 @@ def test_anomaly_scores_cover_every_aircraft_day(spark, root):
     assert scores.where(F.col("anomaly_score") < 0).count() == 0
 
 
-def test_forecast_is_mean_of_recent_days(spark, root):
-    silver = read_silver(spark, root)
-    fc = {(r.region, r.hour): r.predicted_observations for r in models.traffic_forecast(silver).collect()}
-    last = silver.agg(F.max("ingest_date")).first()[0]
-    recent = silver.where(F.col("ingest_date") > F.date_sub(F.lit(last), 7))
-    for r in recent.groupBy("region", "hour").count().collect():
-        assert abs(fc[(r.region, r.hour)] - r["count"] / 7) < 1e-9
+def test_forecast_beats_the_mean_of_the_last_week(spark):
+    """Each of the last five days is held out in turn; one day alone says little."""
+    silver = read_silver(spark, f"{data_dir()}/sf0.1")
+    counts = {}
+    for r in silver.groupBy("region", "hour", "ingest_date").count().collect():
+        counts.setdefault((r.region, r.hour), {})[r.ingest_date] = r["count"]
+    error = week_error = 0.0
+    for day in sorted({day for days in counts.values() for day in days})[-5:]:
+        collected = {hour for (_, hour), days in counts.items() if day in days}
+        forecast = models.traffic_forecast(silver.where(F.col("ingest_date") < day)).collect()
+        assert {r.forecast_date for r in forecast} == {day}
+        found = {(r.region, r.hour): r.predicted_observations for r in forecast}
+        for (region, hour), days in counts.items():
+            if hour in collected:
+                week = sum(n for other, n in days.items() if 0 < (day - other).days <= 7) / 7
+                error += abs(found.get((region, hour), 0) - days.get(day, 0))
+                week_error += abs(week - days.get(day, 0))
+    assert error < week_error

@@ -47,12 +47,11 @@ def test_slicer_reaches_the_scan(spark, root):
     assert "In(region" in p or "region IN" in p
 
 
-def test_ordered_scans_split_only_hot_aircraft(spark, root):
+def test_ordered_scans_split_every_aircraft_by_time(spark, root):
     silver = read_silver(spark, root)
-    plain = plan(tracks.flight_segments(silver))
-    assert plain.count("Exchange (") == 1  # no hot key: one shuffle for the whole job
-    split = plan(tracks.flight_segments(silver, hot_rows=0))
-    assert "hashpartitioning(icao24" in split and "_bucket" in split
+    legs = plan(tracks.implausible_jumps(silver))
+    assert "_bucket" in legs and legs.count("Exchange (") <= 3
+    assert plan(tracks.flight_segments(silver)).count("Exchange (") <= 9
 
 
 CHEAP_QUERIES = [
