@@ -104,13 +104,6 @@ def collection_summary_stream(spark: SparkSession, payloads: DataFrame, out_dir:
     _run(q)
 
 
-def _overwrite_batch(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-
-    return write
-
-
 def _replace_result(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_dir)
@@ -144,29 +137,32 @@ def hourly_traffic_stream(spark: SparkSession, bronze: DataFrame, out_dir: str,
     _run(q)
 
 
-def first_copy_updates(bronze: DataFrame) -> DataFrame:
-    return (
-        bronze.where(F.col("icao24").isNotNull() & F.col("time_position").isNotNull())
-        .groupBy("icao24", "time_position")
-        .agg(F.min("ingestion_ts").alias("first_ingestion_ts"))
-    )
+def first_copies(bronze: DataFrame) -> DataFrame:
+    """The earliest collection of each (icao24, time_position)."""
+    known = bronze.where(F.col("icao24").isNotNull() & F.col("time_position").isNotNull())
+    return known.groupBy("icao24", "time_position").agg(F.min("ingestion_ts").alias("first_ingestion_ts"))
 
 
-def dedup_positions_stream(
-    spark: SparkSession, bronze: DataFrame, out_dir: str, checkpoint_dir: str, rocksdb: bool = False
-) -> None:
+def dedup_positions_stream(spark: SparkSession, bronze: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     """Earliest collection of each (icao24, time_position), whatever the arrival order.
 
-    Update mode emits a key again only when a copy with an earlier collection
-    time arrives; each batch's updates land in their own folder. The state
-    holds one row per key; ``rocksdb`` keeps it in the RocksDB state store.
+    A batch emits a key only if it is new or has an earlier copy than all before. What was emitted
+    is itself the state: each batch is compared with the folders of the batches before it, so a
+    replayed batch gives the same rows again, and nothing is held in executor memory.
     """
-    if rocksdb:
-        use_rocksdb_state(spark)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        fresh = first_copies(batch)
+        if batch_id:
+            earlier = emitted_copies(session, out_dir).where(F.col("batch") < batch_id)
+            known = earlier.groupBy("icao24", "time_position").agg(F.min("first_ingestion_ts").alias("known"))
+            fresh = fresh.join(known, ["icao24", "time_position"], "left")
+            fresh = fresh.where(F.col("known").isNull() | (F.col("first_ingestion_ts") < F.col("known"))).drop("known")
+        fresh.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
     q = (
-        first_copy_updates(bronze)
-        .writeStream.outputMode("update")
-        .foreachBatch(_overwrite_batch(out_dir))
+        bronze.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -174,18 +170,28 @@ def dedup_positions_stream(
     _run(q)
 
 
+def emitted_copies(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Everything emitted so far, with the number of its batch."""
+    schema = "icao24 string, time_position bigint, first_ingestion_ts timestamp, batch bigint"
+    return spark.read.schema(schema).parquet(out_dir)
+
+
 def read_first_copies(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The deduplicated positions: per key, the earliest time over all emitted updates."""
-    updates = spark.read.schema("icao24 string, time_position bigint, first_ingestion_ts timestamp").parquet(out_dir)
-    return updates.groupBy("icao24", "time_position").agg(F.min("first_ingestion_ts").alias("first_ingestion_ts"))
+    """The deduplicated positions: for each key, its last and thus earliest emitted copy."""
+    emitted = emitted_copies(spark, out_dir)
+    return emitted.groupBy("icao24", "time_position").agg(F.min("first_ingestion_ts").alias("first_ingestion_ts"))
 
 
-def flight_sessions(bronze: DataFrame, gap: str = "30 minutes") -> DataFrame:
+def flight_sessions(bronze: DataFrame, gap_s: int = 1800) -> DataFrame:
+    """Sessions per aircraft; an event ``gap_s`` seconds or more after the previous one starts a new one.
+
+    Session windows that touch are merged, and events have whole seconds, so the windows are a second shorter.
+    """
     events = bronze.where(F.col("icao24").isNotNull() & F.col("time_position").isNotNull()).withColumn(
         "event_time", F.timestamp_seconds("time_position")
     )
     return (
-        events.groupBy("icao24", F.session_window("event_time", gap).alias("session"))
+        events.groupBy("icao24", F.session_window("event_time", f"{gap_s - 1} seconds").alias("session"))
         .agg(F.count(F.lit(1)).alias("events"), F.max("event_time").alias("last_event"))
         .select(
             "icao24",

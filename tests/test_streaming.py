@@ -1,6 +1,7 @@
 """Streaming jobs over bronze: final results equal the batch definition, and a
 second run on the same checkpoint changes nothing."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -84,17 +85,30 @@ def test_stream_flight_sessions(spark, root, tmp_path):
     assert got == _sessions_by_hand(rows)
 
 
-def test_dedup_stream_with_rocksdb_state(spark, root, tmp_path):
-    before = spark.conf.get(streams.STATE_STORE_CONF, None)
+def _landed(spark, folder, number, rows):
+    """Made-up positions, as a new file of the streamed table."""
+    schema = "icao24 string, time_position bigint, ingestion_ts timestamp"
+    data = [(icao, t, dt.datetime(2025, 6, 1, hour)) for icao, t, hour in rows]
+    spark.createDataFrame(data, schema).coalesce(1).write.parquet(f"{folder}/part={number}")
+    return spark.readStream.schema(schema).parquet(f"{folder}/part=*")
+
+
+def test_sessions_break_at_exactly_the_gap(spark, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    try:
-        for _ in range(2):
-            streams.dedup_positions_stream(spark, streams.bronze_stream(spark, root), out, ckpt, rocksdb=True)
-    finally:
-        if before is None:
-            spark.conf.unset(streams.STATE_STORE_CONF)
-        else:
-            spark.conf.set(streams.STATE_STORE_CONF, before)
-    got = Counter(rows_of_spark(streams.read_first_copies(spark, out)))
-    b = read_bronze(spark, root).where(F.col("icao24").isNotNull() & F.col("time_position").isNotNull())
-    assert got == Counter(rows_of_spark(b.groupBy("icao24", "time_position").agg(F.min("ingestion_ts"))))
+    for number, rows in enumerate([[("a1", 0, 1), ("a1", 3599, 1)], [("a1", 1800, 2)]]):
+        streams.flight_sessions_stream(spark, _landed(spark, tmp_path / "in", number, rows), out, ckpt)
+    got = {(int(r.session_start.timestamp()), r.events) for r in spark.read.parquet(out).collect()}
+    assert got == {(0, 1), (1800, 2)}
+
+
+def test_known_position_is_emitted_again_only_for_an_earlier_copy(spark, tmp_path):
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    emitted = []
+    for number, rows in enumerate([[("a1", 0, 5), ("a1", 0, 6)], [("a1", 0, 7), ("b2", 0, 7)], [("a1", 0, 4)]]):
+        streams.dedup_positions_stream(spark, _landed(spark, tmp_path / "in", number, rows), out, ckpt)
+        emitted.append(streams.emitted_copies(spark, out).count())
+    assert emitted == [1, 2, 3]
+    assert {(r.icao24, r.first_ingestion_ts.hour) for r in streams.read_first_copies(spark, out).collect()} == {
+        ("a1", 4),
+        ("b2", 7),
+    }
