@@ -367,3 +367,13 @@ def ground_turnarounds(spark: SparkSession, root: str) -> DataFrame:
 
 def squawk_changes(spark: SparkSession, root: str) -> DataFrame:
     return tracks.squawk_changes(read_bronze(spark, root))
+
+
+def incremental_silver_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Stores silver by date, merges newly arrived bronze into it and returns the merged table."""
+    work = new_work_dir(spark, "silver-merge")
+    table = f"{work}/silver"
+    layers.write_clustered(read_silver(spark, root), table, ("ingest_date",), ("hour", "icao24", "time_position"))
+    _, emptied = layers.merge_into_silver(spark, table, f"{work}/staging", read_bronze(spark, root))
+    layers.drop_partitions(spark, table, emptied)
+    return spark.read.schema(SILVER).parquet(table).select(*SILVER_COLUMNS)

@@ -29,16 +29,26 @@ STAGES = ("silver", "gold", "all")
 GOLD_TABLES = ("hourly_traffic", "region_density", "country_ranking", "dim_date", "dim_region")
 
 
+def _has_data_file(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet file lies anywhere under ``path``; the listing stops at the first one."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hadoop, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
 def require_files(spark: SparkSession, path: str, schema, what: str) -> DataFrame:
     """Read a Parquet table, failing when the path is missing or holds no data files."""
     try:
         df = spark.read.schema(schema).parquet(path)
-        files = df.inputFiles()
+        found = _has_data_file(spark, path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise FileNotFoundError(f"{what}: no files at {path}") from exc
         raise
-    if not files:
+    if not found:
         raise FileNotFoundError(f"{what}: no files at {path}")
     return df
 
@@ -133,8 +143,8 @@ def merge_into_silver(
     The new rows are normalized exactly as in a full rebuild. For every key they
     carry, the kept copy is chosen among the existing row and the new rows:
     latest collection first; on a tie a new row beats the existing one; then the
-    rebuild's own order. Only the dates holding a changed key (before or after)
-    are rewritten, with dynamic partition overwrite.
+    rebuild's own order. Only dates that lose or gain a row
+    are rewritten, with dynamic partition overwrite; an older copy changes nothing.
 
     The small intermediates (the normalized batch, the existing rows it touches,
     the winners) are persisted and reused, so silver is scanned once to find
@@ -158,10 +168,9 @@ def merge_into_silver(
     order = latest_copy_order()
     order = [order[0], F.col("_src").desc(), *order[1:]]
     winners = dedup_latest(candidates, keys, order).select(*SILVER_COLUMNS).persist(keep)
-    dates = sorted(
-        r.ingest_date
-        for r in touched.select("ingest_date").unionByName(winners.select("ingest_date")).distinct().collect()
-    )
+    before, after = touched.select(*SILVER_COLUMNS), winners
+    changed = before.exceptAll(after).unionByName(after.exceptAll(before))
+    dates = sorted(r.ingest_date for r in changed.select("ingest_date").distinct().collect())
     if not dates:
         for df in (incoming, touched, winners):
             df.unpersist()
@@ -170,9 +179,11 @@ def merge_into_silver(
     kept = existing.where(F.col("ingest_date").isin(dates)).join(
         won, [existing[k].eqNullSafe(won[k]) for k in keys], "left_anti"
     )
-    write_clustered(kept.unionByName(winners), f"{staging_dir}/rewrite", ("ingest_date",), ("hour", "icao24", "time_position"))
+    order_in_files = ("hour", "icao24", "time_position")
+    rewritten = kept.unionByName(winners.where(F.col("ingest_date").isin(dates)))
+    write_clustered(rewritten, f"{staging_dir}/rewrite", ("ingest_date",), order_in_files)
     staged = spark.read.schema(SILVER).parquet(f"{staging_dir}/rewrite")
-    write_clustered(staged, table_dir, ("ingest_date",), partitionOverwriteMode="dynamic")
+    write_clustered(staged, table_dir, ("ingest_date",), order_in_files, partitionOverwriteMode="dynamic")
     still = {r.ingest_date for r in staged.select("ingest_date").distinct().collect()}
     for df in (incoming, touched, winners):
         df.unpersist()

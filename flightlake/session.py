@@ -16,9 +16,11 @@ DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "flightlake", extra=None):
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "flightlake", extra=None):
     builder = SparkSession.builder.master(master).appName(app)
-    conf = {**DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_partitions), "spark.ui.enabled": "false"}
+    conf = {**DEFAULTS, "spark.ui.enabled": "false"}
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)

@@ -106,6 +106,10 @@ def test_merge_rewrites_only_touched_dates_and_drops_emptied(spark, tmp_path):
     assert (tmp_path / "silver" / "ingest_date=2024-01-02").stat().st_mtime_ns == before
     result = {(r.icao24, r.callsign, str(r.ingest_date)) for r in spark.read.parquet(table).collect()}
     assert result == {("a00001", "NEW1", "2024-01-03"), ("b00002", None, "2024-01-02")}
+    # The same batch again, and an older copy of a stored key, change no date.
+    assert layers.merge_into_silver(spark, table, str(tmp_path / "again"), bronze) == ([], [])
+    older = bronze.withColumn("ingestion_ts", F.col("ingestion_ts") - F.expr("interval 5 days"))
+    assert layers.merge_into_silver(spark, table, str(tmp_path / "older"), older) == ([], [])
 
 
 def test_harmonize_legacy(spark, root):
