@@ -217,6 +217,15 @@ def validate_silver(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/report")
 
 
+def validate_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the gold tables, checks them as stored, writes the report and returns it."""
+    work = new_work_dir(spark, "validate-gold")
+    layers.build_gold(spark, table_path(root, "silver_states"), f"{work}/gold")
+    tables = {name: spark.read.parquet(f"{work}/gold/{name}") for name in quality.GOLD}
+    quality.validate_gold(tables, read_silver(spark, root).count()).write.parquet(f"{work}/report")
+    return spark.read.parquet(f"{work}/report")
+
+
 def invalid_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Writes quarantined documents with their reason, then returns the list of invalid payloads."""
     docs = read_payloads(spark, root)

@@ -21,6 +21,7 @@ from flightlake.functions.columns import (
     flight_status_counts,
     observation_count,
 )
+from flightlake.workspace import checkpoint_root
 
 HOURLY_GRAIN = ("ingest_date", "hour", "region")
 COUNTRY_GRAIN = ("origin_country", "ingest_date", "region")
@@ -113,10 +114,11 @@ def star_join(fact: DataFrame, dates: DataFrame, regions: DataFrame) -> DataFram
 def star_join_traffic(silver: DataFrame) -> DataFrame:
     """Hourly facts with their date attributes from the date dimension.
 
-    Both dimensions are derived from the facts' own keys, which are the keys
-    seen in silver, so no second silver scan is needed.
+    The facts, a few rows per collected hour, are stored once; both dimensions
+    are derived from their keys, so silver is scanned once.
     """
-    facts = hourly_traffic(silver)
+    checkpoint_root(silver.sparkSession)
+    facts = hourly_traffic(silver).checkpoint()
     return star_join(facts, dim_date(facts), dim_region(facts)).select(
         *HOURLY_GRAIN,
         "observations",

@@ -9,6 +9,8 @@ not another scan.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -230,6 +232,71 @@ def _sql_union(rows) -> str:
     return "\nUNION ALL\n".join(rows)
 
 
+
+# The gold tables: columns with their types, and how many of the first ones form the key.
+GOLD = {
+    "hourly_traffic": (
+        "ingest_date date, hour int, region string, observations bigint, distinct_aircraft bigint, airborne bigint, "
+        "grounded bigint, avg_altitude_m double, avg_speed_kmh double",
+        3,
+    ),
+    "region_density": (
+        "region string, ingest_date date, hour int, observations bigint, distinct_aircraft bigint, avg_altitude_m double",
+        3,
+    ),
+    "country_ranking": (
+        "origin_country string, ingest_date date, region string, observations bigint, distinct_aircraft bigint",
+        3,
+    ),
+    "dim_date": ("ingest_date date, calendar_date date, day_of_week int", 1),
+    "dim_region": ("region string", 1),
+}
+
+
+def validate_gold(tables: dict[str, DataFrame], silver_rows: int) -> DataFrame:
+    """(rule, table_name, failed) for every rule on the stored gold tables, zero failures included.
+
+    All tables: columns that are missing, extra or of another type; rows with a null outside averages; rows
+    beyond the distinct keys. Facts also: impossible counts, keys that a dimension lacks, and how far their
+    observations are from the number of silver rows. Hours, weekdays and speeds must lie in their range.
+    A rule whose columns are missing counts no rows; ``schema`` reports those columns.
+    """
+    hour, observations, aircraft = F.col("hour"), F.col("observations"), F.col("distinct_aircraft")
+    ranges = {
+        "hourly_traffic": ~hour.between(0, 23) | (F.coalesce("avg_speed_kmh", F.lit(0.0)) < 0),
+        "region_density": ~hour.between(0, 23),
+        "dim_date": ~F.col("day_of_week").between(0, 6),
+    }
+    reports = []
+    for name, (columns, key_size) in GOLD.items():
+        table, wanted = tables[name], T.StructType.fromDDL(columns)
+        found = {(f.name, f.dataType) for f in table.schema}
+        differing = {column for column, _ in found ^ {(f.name, f.dataType) for f in wanted}}
+        required = [F.col(c).isNull() for c in table.columns if c in wanted.names and not c.startswith("avg_")]
+        counts = {"schema": F.lit(len(differing)), "not_null": F.count_if(reduce(or_, required, F.lit(False)))}
+        if not differing:
+            counts["unique"] = F.count(F.lit(1)) - F.count_distinct(F.struct(*wanted.names[:key_size]))
+            if name in ranges:
+                counts["range"] = F.count_if(ranges[name])
+            if "observations" in wanted.names:
+                impossible = aircraft > observations
+                if name == "hourly_traffic":
+                    impossible |= F.col("airborne") + F.col("grounded") != observations
+                counts["counts"] = F.count_if(impossible)
+                dates = tables["dim_date"].select("ingest_date", F.lit(True).alias("_date"))
+                regions = tables["dim_region"].select("region", F.lit(True).alias("_region"))
+                table = table.join(dates.distinct(), "ingest_date", "left").join(regions.distinct(), "region", "left")
+                counts["orphan"] = F.count_if(F.col("_date").isNull() | F.col("_region").isNull())
+                counts["total"] = F.abs(F.coalesce(F.sum("observations"), F.lit(0)) - F.lit(silver_rows))
+        else:
+            rules = ["unique", *["range"] * (name in ranges), *["counts", "orphan", "total"] * ("observations" in wanted.names)]
+            counts |= {rule: F.lit(0) for rule in rules}
+        row = table.agg(*[count.cast("bigint").alias(rule) for rule, count in counts.items()])
+        entries = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(name).alias("table_name"), F.col(rule).alias("failed")) for rule in counts])
+        reports.append(row.select(F.inline(entries)))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # Reference SQL: the eleven bronze rules.
 VALIDATE_BRONZE_SQL = _sql_union(
     [

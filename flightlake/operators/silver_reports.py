@@ -22,9 +22,17 @@ def region_totals(silver: DataFrame) -> DataFrame:
 
 
 def latest_traffic(silver: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` newest hourly rows, newest first, without the region column."""
+    """The ``n`` newest hourly rows, newest first, without the region column.
+
+    They lie in the ``n`` newest collected hours, so only the dates of those hours are aggregated.
+    """
+    newest = silver.select("ingest_date", "hour").distinct().orderBy(
+        F.desc_nulls_last("ingest_date"), F.desc_nulls_last("hour")
+    )
+    dates = {row.ingest_date for row in newest.limit(n).collect()}
+    recent = silver if None in dates else silver.where(F.col("ingest_date").isin(list(dates)))
     return (
-        hourly_traffic(silver)
+        hourly_traffic(recent)
         .orderBy(F.desc_nulls_last("ingest_date"), F.desc_nulls_last("hour"), F.asc_nulls_last("region"))
         .limit(n)
         .drop("region")

@@ -179,13 +179,11 @@ def grid_density(silver: DataFrame, cell_deg: float = 1.0) -> DataFrame:
 
 def region_day_over_day(silver: DataFrame) -> DataFrame:
     daily = silver.groupBy("region", "ingest_date").agg(F.count(F.lit(1)).alias("observations"))
-    previous = daily.select(
-        "region",
-        F.date_add("ingest_date", 1).alias("ingest_date"),
-        F.col("observations").alias("previous_observations"),
-    )
+    before = Window.partitionBy("region").orderBy("ingest_date")
+    is_next_day = F.lag("ingest_date").over(before) == F.date_sub("ingest_date", 1)
+    compared = daily.withColumn("previous_observations", F.when(is_next_day, F.lag("observations").over(before)))
     change = F.col("observations") - F.col("previous_observations")
-    return daily.join(previous, ["region", "ingest_date"], "left").select(
+    return compared.select(
         "region",
         "ingest_date",
         "observations",
