@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.operators import bronze_reports, gold, graph, models, quality, silver_reports, snapshots, tracks, traffic
-from flightlake.plans import layers
+from flightlake.plans import cycle, layers
 from flightlake.schemas import BRONZE, BRONZE_COLUMNS, SILVER, SILVER_COLUMNS
 from flightlake.sources import payloads as payload_docs
 from flightlake.sources.tables import read_bronze, read_legacy_bronze, read_payloads, read_silver, table_path
@@ -386,3 +386,19 @@ def incremental_silver_merge(spark: SparkSession, root: str) -> DataFrame:
     _, emptied = layers.merge_into_silver(spark, table, f"{work}/staging", read_bronze(spark, root))
     layers.drop_partitions(spark, table, emptied)
     return spark.read.schema(SILVER).parquet(table).select(*SILVER_COLUMNS)
+
+
+def hourly_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """Takes landed documents into a store that begins with ``bronze_states``, and returns its new hourly traffic."""
+    store = new_work_dir(spark, "cycle")
+    cycle.start_store(spark, store, read_bronze(spark, root))
+    return cycle.run_cycle(spark, store, read_payloads(spark, root))
+
+
+def incremental_refresh(spark: SparkSession, root: str, last_hours: int = 24) -> DataFrame:
+    """Builds silver and gold without the last hours of bronze, adds those, and returns what changed in hourly traffic."""
+    bronze, store = read_bronze(spark, root), new_work_dir(spark, "refresh-batch")
+    latest = bronze.agg(F.unix_micros(F.max("ingestion_ts"))).first()[0] or 0
+    cutoff = F.timestamp_micros(F.lit(latest - last_hours * 3_600_000_000))
+    cycle.build_store(spark, store, bronze.where(F.col("ingestion_ts") <= cutoff))
+    return cycle.refresh_store(spark, store, f"{store}/staging", bronze.where(F.col("ingestion_ts") > cutoff))

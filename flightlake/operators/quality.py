@@ -154,9 +154,8 @@ def check_nulls(df: DataFrame) -> DataFrame:
 
 def check_ranges(df: DataFrame, bounds=BRONZE_RANGES) -> DataFrame:
     """Per checked column: bounds, non-null values, and values out of range (NaN included)."""
-    ordered = sorted(bounds, key=lambda b: ["latitude", "longitude", "velocity", "true_track", "hour"].index(b[0]))
     aggs = []
-    for i, (c, lo, hi) in enumerate(ordered):
+    for i, (c, lo, hi) in enumerate(bounds):
         aggs += [F.count(F.col(c)).alias(f"c{i}"), F.count_if(_int_or_float_range(c, lo, hi)).alias(f"o{i}")]
     counts = df.agg(*aggs)
     stacked = F.explode(
@@ -169,7 +168,7 @@ def check_ranges(df: DataFrame, bounds=BRONZE_RANGES) -> DataFrame:
                     F.col(f"c{i}").alias("checked"),
                     F.col(f"o{i}").alias("out_of_range"),
                 )
-                for i, (c, lo, hi) in enumerate(ordered)
+                for i, (c, lo, hi) in enumerate(bounds)
             ]
         )
     )

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from flightlake.operators.gold import country_ranking, hourly_traffic
 
 
-def region_totals(silver: DataFrame) -> DataFrame:
-    """All-time observations per region and the sum of its per-hour distinct aircraft."""
+def totals_by_region(hourly: DataFrame) -> DataFrame:
+    """All-time observations per region of an hourly traffic table, and the sum of its distinct aircraft."""
     return (
-        hourly_traffic(silver)
-        .groupBy("region")
+        hourly.groupBy("region")
         .agg(
             F.sum("observations").alias("observations"),
             F.sum("distinct_aircraft").alias("aircraft_sum"),
@@ -21,6 +20,20 @@ def region_totals(silver: DataFrame) -> DataFrame:
     )
 
 
+def region_totals(silver: DataFrame) -> DataFrame:
+    """All-time observations per region and the sum of its per-hour distinct aircraft."""
+    return totals_by_region(hourly_traffic(silver))
+
+
+def newest_rows(hourly: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` newest rows of an hourly traffic table, newest first, without the region column."""
+    return (
+        hourly.orderBy(F.desc_nulls_last("ingest_date"), F.desc_nulls_last("hour"), F.asc_nulls_last("region"))
+        .limit(n)
+        .drop("region")
+    )
+
+
 def latest_traffic(silver: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` newest hourly rows, newest first, without the region column.
 
@@ -31,19 +44,13 @@ def latest_traffic(silver: DataFrame, n: int = 10) -> DataFrame:
     )
     dates = {row.ingest_date for row in newest.limit(n).collect()}
     recent = silver if None in dates else silver.where(F.col("ingest_date").isin(list(dates)))
-    return (
-        hourly_traffic(recent)
-        .orderBy(F.desc_nulls_last("ingest_date"), F.desc_nulls_last("hour"), F.asc_nulls_last("region"))
-        .limit(n)
-        .drop("region")
-    )
+    return newest_rows(hourly_traffic(recent), n)
 
 
-def top_countries(silver: DataFrame, n: int = 10) -> DataFrame:
-    """Top ``n`` countries by observations, with per-date-and-region aircraft summed."""
+def totals_by_country(ranking: DataFrame, n: int = 10) -> DataFrame:
+    """Top ``n`` countries of a country ranking table by observations, with its distinct aircraft summed."""
     return (
-        country_ranking(silver)
-        .groupBy("origin_country")
+        ranking.groupBy("origin_country")
         .agg(
             F.sum("observations").alias("observations"),
             F.sum("distinct_aircraft").alias("aircraft_sum"),
@@ -53,6 +60,11 @@ def top_countries(silver: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def top_countries(silver: DataFrame, n: int = 10) -> DataFrame:
+    """Top ``n`` countries by observations, with per-date-and-region aircraft summed."""
+    return totals_by_country(country_ranking(silver), n)
+
+
 # Reference SQL: region totals with per-hour distinct counts summed.
 REGION_TOTALS_SQL = """
 SELECT region, CAST(sum(observations) AS BIGINT) AS observations,
