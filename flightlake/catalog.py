@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.operators import bronze_reports, gold, graph, models, quality, silver_reports, snapshots, tracks, traffic
+from flightlake.operators import bronze_reports, encounters, gold, graph, models, quality, silver_reports, snapshots, tracks, traffic
 from flightlake.plans import cycle, layers
 from flightlake.schemas import BRONZE, BRONZE_COLUMNS, SILVER, SILVER_COLUMNS
 from flightlake.sources import payloads as payload_docs
-from flightlake.sources.tables import read_bronze, read_legacy_bronze, read_payloads, read_silver, table_path
+from flightlake.sources.tables import read_bronze, read_legacy_bronze, read_payloads, read_silver, read_table, table_path
 from flightlake.streaming import jobs as streams
 from flightlake.workspace import new_work_dir
 
@@ -402,3 +402,7 @@ def incremental_refresh(spark: SparkSession, root: str, last_hours: int = 24) ->
     cutoff = F.timestamp_micros(F.lit(latest - last_hours * 3_600_000_000))
     cycle.build_store(spark, store, bronze.where(F.col("ingestion_ts") <= cutoff))
     return cycle.refresh_store(spark, store, f"{store}/staging", bronze.where(F.col("ingestion_ts") > cutoff))
+
+
+def separation_losses(spark: SparkSession, root: str) -> DataFrame:
+    return encounters.separation_losses(read_table(spark, root, "dense_states"))

@@ -10,7 +10,7 @@ import os
 
 import duckdb
 
-TABLES = ("bronze_states", "bronze_legacy", "silver_states", "payloads")
+TABLES = ("bronze_states", "bronze_legacy", "silver_states", "dense_states", "payloads")
 
 
 def duck(root: str):
