@@ -31,8 +31,10 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_PERCENT = re.compile(r"(?:[A-Za-z0-9+/_.=:~-]*%[0-9A-Fa-f]{2})+[A-Za-z0-9+/_.=:~-]*")
-_ESCAPED = re.compile(r"(?:[A-Za-z0-9+/_.=:~-]*\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))+[A-Za-z0-9+/_.=:~-]*")
+# Encoded stretches take in the plain signs around them. They start only where such signs start, so long runs are read once.
+_PLAIN = "[A-Za-z0-9+/_.=:~-]"
+_PERCENT = re.compile(rf"(?<!{_PLAIN})(?:{_PLAIN}*+%[0-9A-Fa-f]{{2}})+{_PLAIN}*+")
+_ESCAPED = re.compile(rf"(?<!{_PLAIN})(?:{_PLAIN}*+\\(?:u[0-9A-Fa-f]{{4}}|x[0-9A-Fa-f]{{2}}))+{_PLAIN}*+")
 _ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
 _HEX_BYTES = re.compile(r"(?:[0-9A-Fa-f]{2}){12,}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import json
+import time
 from urllib.parse import quote
 
 import numpy as np
@@ -157,3 +158,11 @@ def test_sketch_agreement_is_close_to_similarity():
             sets = [np.unique(np.concatenate([both, random.integers(0, 2**63, rest, dtype=np.uint64)])) for _ in range(2)]
             one, two = near_dedup.sketches(sets)
             assert abs((one == two).mean() - size / (size + 2 * rest)) < 0.15
+
+
+def test_secret_scan_reads_long_runs_once():
+    # Made up for the test: two million signs without a space, beside signs that begin an encoding.
+    begun = time.monotonic()
+    text = "a1-" * 700_000 + " %zz \\q x%41KIA" + "B" * 16
+    assert secret_scan.find_secrets(text) == [("access", len(text) - 23, len(text), 1)]
+    assert time.monotonic() - begun < 20
