@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.operators import bronze_reports, encounters, gold, graph, models, quality, silver_reports, snapshots, tracks, traffic
+from flightlake.operators import bronze_reports, encounters, gold, graph, holding, models, quality, silver_reports, snapshots, tracks, traffic
 from flightlake.plans import cycle, layers
 from flightlake.schemas import BRONZE, BRONZE_COLUMNS, SILVER, SILVER_COLUMNS
 from flightlake.sources import payloads as payload_docs
@@ -406,3 +406,7 @@ def incremental_refresh(spark: SparkSession, root: str, last_hours: int = 24) ->
 
 def separation_losses(spark: SparkSession, root: str) -> DataFrame:
     return encounters.separation_losses(read_table(spark, root, "dense_states"))
+
+
+def holding_patterns(spark: SparkSession, root: str) -> DataFrame:
+    return holding.holding_patterns(read_table(spark, root, "dense_states"))
