@@ -82,12 +82,13 @@ def holding_patterns(
             "heading": F.sum("turn").over(so_far),
         }
     ).withColumn("leg", F.coalesce("leg", F.lit(0)))
-    windows = headings.withColumns(
-        {
-            "recent": F.collect_list(F.struct("time", "heading", "altitude", "leg")).over(recent),
-            "least": F.min("heading").over(recent),
-            "most": F.max("heading").over(recent),
-        }
+    swings = headings.withColumns({"least": F.min("heading").over(recent), "most": F.max("heading").over(recent)})
+    circles = F.greatest(F.col("heading") - F.col("least"), F.col("most") - F.col("heading")) >= _CIRCLE
+    # Only points shortly before the end of a full turn, at any altitude, can be in a loop; most flights have none.
+    windows = (
+        swings.withColumn("circles", F.max(circles).over(soon))
+        .where("circles")
+        .withColumn("recent", F.collect_list(F.struct("time", "heading", "altitude", "leg")).over(recent))
     )
     mirrored = F.transform("recent", lambda p: p.withField("heading", -p["heading"]))
     heading = F.col("heading")
