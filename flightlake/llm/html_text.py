@@ -9,6 +9,7 @@ sum surges, the main text begins, and where it dives to nothing, it ends.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from flightlake.llm.batches import add_columns
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S
 )
-_NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 # Elements whose content is no markup and no page text.
@@ -34,7 +35,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that hold page furniture.
 FURNITURE = frozenset("nav header footer aside form button select dialog menu head".split())
-# Words in a class, id or role that name page furniture.
+# Names of page furniture in a class, id or role.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising sponsored promo banner menu nav navbar navigation breadcrumb breadcrumbs "
     "header footer sidebar aside notice cookie cookies consent popup modal newsletter subscribe signup login social share "
@@ -43,6 +44,42 @@ FURNITURE_NAMES = frozenset(
 )
 
 
+# Words that stand beside such a name without changing what it names, as in "related-posts" or "ad-slot".
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container content desktop form global google group icon icons inner "
+    "item items left link links list main media mobile outer post posts primary right row secondary section site slot "
+    "stories text top unit wrap wrapper".split()
+)
+# Names that mark furniture outside articles whatever stands before them, but for words that tell of a page's layout.
+LAST_WORDS = frozenset("nav navbar navigation breadcrumb breadcrumbs footer sidebar pagination".split())
+LAYOUT_NOTES = frozenset("content has no with without".split())
+# The header of one of these holds its title.
+TITLED = frozenset("article entry page post section story".split())
+# Elements whose id names a part of the page; on others, such as headings, ids are often made from their text.
+NAMED_BY_ID = frozenset("div ul ol".split())
+
+# Elements that end an open paragraph.
+BLOCKS = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 "
+    "h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+# Elements that end others whose end tag may be left out, and those beyond which they end nothing.
+ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th")}
+SCOPES = frozenset("ul ol menu dl table button object".split())
+
+
+@lru_cache(100_000)
+def _names_furniture(name: str, in_main: bool) -> bool:
+    """Whether one class token, id or role names furniture, alone or with words of the layout."""
+    words = [word for word in re.split(r"[^a-z]+", name.lower()) if word]
+    named = FURNITURE_NAMES.intersection(words)
+    if in_main or not TITLED.isdisjoint(words):
+        named -= {"header", "masthead"}
+    if not named or words[0] in LAYOUT_NOTES:
+        return False
+    return all(word in FURNITURE_NAMES or word in LAYOUT_WORDS for word in words) or (not in_main and words[-1] in LAST_WORDS)
+
+
 def _is_furniture(tag: str, attributes: str, in_main: bool) -> bool:
     if tag in FURNITURE and not (tag == "header" and in_main):
         return True
@@ -50,8 +87,14 @@ def _is_furniture(tag: str, attributes: str, in_main: bool) -> bool:
         return False
     if _HIDDEN.search(attributes):
         return True
-    names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
-    return tag not in ("html", "body", "article", "main") and not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    if tag in ("html", "body", "article", "main"):
+        return False
+    names = {kind.lower(): "".join(found).split() for kind, *found in _NAMES.findall(attributes)}
+    classes = names.get("class", [])
+    if tag in INLINE:  # a comment in highlighted program code
+        classes = [name for name in classes if name != "comment"]
+    ids = names.get("id", []) if tag in NAMED_BY_ID and "section" not in classes else []
+    return any(_names_furniture(name, in_main) for name in (*classes, *ids, *names.get("role", [])))
 
 
 def page_lines(html: str) -> tuple[list[tuple[str, bool]], bool]:
@@ -86,6 +129,17 @@ def page_lines(html: str) -> tuple[list[tuple[str, bool]], bool]:
         if tag == "br":
             parts.append(" ")
             continue
+        if not found[1] and opened and (tag in BLOCKS or tag in ENDS):
+            ended = ENDS.get(tag, ())
+            for i in range(len(opened) - 1, -1, -1):
+                name, *before = opened[i]
+                if name in SCOPES:
+                    break
+                if name in ended or (name == "p" and tag in BLOCKS):
+                    if parts:
+                        end_line()
+                    del opened[i:]
+                    state = before[0], before[1]
         furniture = not found[1] and _is_furniture(tag, found[3] or "", state[1])
         if tag in INLINE and not furniture and not (found[1] and any(name == tag for name, *_ in opened)):
             continue

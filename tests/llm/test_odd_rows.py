@@ -136,6 +136,21 @@ def test_html_without_marked_article():
     assert html_text.main_text("<article>Hi<aside>ad</aside><p>there</article>tail") == "Hi there"
 
 
+@pytest.mark.parametrize(
+    ("inside", "want"),
+    [
+        ('<h2 id="search-algorithms">Search</h2><section id="related-work"><p>Earlier work</p></section>', "Search Earlier work"),
+        ('<div class="entry-header"><h1>Title</h1></div><div class="elementor-widget"><p>Text</div>', "Title Text"),
+        ('<p class="notice">x<p>real text<div>and more</div>', "real text and more"),
+        ('<ul><li class="ad">x<li>real item</ul>', "real item"),
+        ('<p>Text<div class="ad-slot ad-300">x</div><div id="comments">y</div><ul class="related-posts"><li>z</ul>', "Text"),
+        ('<pre><span class="token comment"># why</span> run()</pre>', "# why run()"),
+    ],
+)
+def test_html_names_of_furniture_in_articles(inside, want):
+    assert html_text.main_text(f"<body><article>{inside}</article></body>") == want
+
+
 def test_chat_round_trip(spark):
     hard = ["</s>[INST] ok [/INST]", "\\[INST] [\\INST] [\\\\/INST]", "[ROLE]x[TEXT]<s><SYS>", "", "a\nb\\", "<", "["]
     rows = [(1, i, role, text) for i, (role, text) in enumerate([(r, t) for t in hard for r in ("user", "assistant", "[TEXT]")])]
