@@ -1,16 +1,18 @@
 """Extract the main text of web pages by the distribution of text over lines.
 
 The markup is stripped so that every block element starts a new line. Lines that are page
-furniture (navigation, footers, adverts, forms, comments) keep their place but weigh
-nothing. The text lengths of neighbouring lines are summed over a sliding window: where the
-sum surges, the main text begins, and where it dives to nothing, it ends.
+furniture (navigation, footers, adverts, forms, comments) are left out, and lines of nothing but links
+weigh nothing. The text lengths of neighbouring lines are summed over a sliding window: where the
+sum surges lies main text, which reaches on both sides until the sum dives to nothing.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -58,6 +60,12 @@ TITLED = frozenset("article entry page post section story".split())
 # Elements whose id names a part of the page; on others, such as headings, ids are often made from their text.
 NAMED_BY_ID = frozenset("div ul ol".split())
 
+# Names of what follows the main text: short lines behind it are not part of the text before it.
+AFTER_TEXT = re.compile(r"\b(?:comments|respond|disqus)\b", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that a text is made of; others are boxes that hold texts.
+TEXT_PARTS = HEADINGS | frozenset("a blockquote dd dl dt figure figcaption hgroup li ol p pre ul".split())
+
 # Elements that end an open paragraph.
 BLOCKS = frozenset(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 "
@@ -97,25 +105,40 @@ def _is_furniture(tag: str, attributes: str, in_main: bool) -> bool:
     return any(_names_furniture(name, in_main) for name in (*classes, *ids, *names.get("role", [])))
 
 
-def page_lines(html: str) -> tuple[list[tuple[str, bool]], bool]:
-    """The page's lines in order, each with whether it may be main text, and whether an article is marked.
+class Line(NamedTuple):
+    text: str
+    links: bool  # nothing but links, and no heading
+    part: int  # grows where something begins that follows a main text
+    box: int  # the innermost element around the line that is no part of a text
+
+
+def page_lines(html: str) -> tuple[list[Line], bool]:
+    """The page's lines that have text and are no furniture, in order, and whether an article is marked.
 
-    With a marked article (``article`` or ``main``), only lines inside one may be main text.
+    With a marked article (``article`` or ``main``), only lines inside one are given.
     """
-    lines: list[tuple[str, bool, bool]] = []
+    lines: list[tuple[Line, bool]] = []
     parts: list[str] = []
-    opened: list[tuple[str, bool, bool]] = []  # name, in furniture, in a marked article
-    state = (False, False)
-    at = 0
+    unlinked: list[str] = []
+    opened: list[tuple[str, bool, bool, int]] = []  # name, in furniture, in a marked article, box
+    state = (False, False, 0)
+    in_link = False
+    at = part = boxes = 0
 
     def end_line() -> None:
-        text = " ".join(unescape("".join(parts)).split())
+        text = "" if state[0] else " ".join(unescape("".join(parts)).split())
+        if text:
+            heading = any(name in HEADINGS for name, *_ in opened[-2:])
+            links = not heading and len(unlinked) < len(parts) and not any(map(str.isalnum, unescape("".join(unlinked))))
+            lines.append((Line(text, links, part, state[2]), state[1]))
         parts.clear()
-        lines.append((text, not state[0], state[1]))
+        unlinked.clear()
 
     while at < len(html):
         found = _MARKUP.search(html, at)
         parts.append(html[at : found.start() if found else len(html)])
+        if not in_link:
+            unlinked.append(parts[-1])
         if not found:
             break
         at = found.end()
@@ -128,7 +151,10 @@ def page_lines(html: str) -> tuple[list[tuple[str, bool]], bool]:
             continue
         if tag == "br":
             parts.append(" ")
+            unlinked.append(" ")
             continue
+        if tag == "a":
+            in_link = not found[1] and "href" in found[3].lower()
         if not found[1] and opened and (tag in BLOCKS or tag in ENDS):
             ended = ENDS.get(tag, ())
             for i in range(len(opened) - 1, -1, -1):
@@ -139,58 +165,67 @@ def page_lines(html: str) -> tuple[list[tuple[str, bool]], bool]:
                     if parts:
                         end_line()
                     del opened[i:]
-                    state = before[0], before[1]
+                    state = before[0], before[1], before[2]
         furniture = not found[1] and _is_furniture(tag, found[3] or "", state[1])
         if tag in INLINE and not furniture and not (found[1] and any(name == tag for name, *_ in opened)):
             continue
         end_line()
         if not found[1]:
+            if furniture and AFTER_TEXT.search(found[3]):
+                part += 1
             if tag not in VOID and tag != "p" and not (found[3] or "").endswith("/"):
                 opened.append((tag, *state))
-                state = state[0] or furniture, (state[1] or tag in ("article", "main")) and not furniture
+                boxes += 1
+                marked = (state[1] or tag in ("article", "main")) and not furniture
+                state = state[0] or furniture, marked, state[2] if tag in TEXT_PARTS else boxes
             elif tag == "p" and furniture:
                 opened.append((tag, *state))
-                state = True, False
+                state = True, False, state[2]
         elif any(name == tag for name, *_ in opened):
             while opened[-1][0] != tag:
                 opened.pop()
             _, *before = opened.pop()
-            state = before[0], before[1]
+            state = before[0], before[1], before[2]
     end_line()
-    marked = any(text and may and inside for text, may, inside in lines)
-    return [(text, may and (inside or not marked)) for text, may, inside in lines], marked
+    marked = any(inside for _, inside in lines)
+    return [line for line, inside in lines if inside or not marked], marked
 
 
-def main_lines(weights: list[int], window: int, surge: int) -> list[tuple[int, int]]:
-    """Ranges of lines between a surge and the next dive.
+def main_lines(lines: list[Line], window: int, surge: int) -> list[Line]:
+    """The lines of the page's main texts.
 
-    The text begins at the first line with text of a window that sums to ``surge`` or more, and
-    ends before the next ``window`` lines without any text.
+    A main text lies where ``window`` lines sum to ``surge`` characters or more, or to the most on the page if none do.
+    It takes in the lines on both sides, however short, up to ``window`` lines of nothing but links. Links
+    that follow a long text in the same box, such as a list of sources, belong to it.
     """
-    sums = [sum(weights[:window])]
-    for i in range(1, len(weights)):
-        sums.append(sums[-1] - weights[i - 1] + (weights[i + window - 1] if i + window <= len(weights) else 0))
-    ranges, start, at = [], None, 0
-    while at < len(sums):
-        if start is None and weights[at] and sums[at] >= surge:
-            start = at
-        elif start is not None and not sums[at]:
-            ranges.append((start, at))
-            start = None
-        at += 1
-    return ranges if start is None else [*ranges, (start, len(weights))]
+    weights = [0 if line.links else len(line.text) for line in lines]
+    texts, held = [], Counter()
+    for i, line in enumerate(lines):
+        held[line.box] += weights[i]
+        if weights[i] or held[line.box] >= surge:
+            texts.append(i)
+    if not texts:
+        return []
+    # Runs of lines without such a gap, each with the most that a window in it holds.
+    runs: list[list[int]] = []
+    for i in texts:
+        if not runs or i - runs[-1][1] > window or lines[i].part > lines[runs[-1][1]].part:
+            runs.append([i, i, 0])
+        runs[-1][1] = i
+        runs[-1][2] = max(runs[-1][2], sum(weights[max(runs[-1][0], i - window + 1) : i + 1]))
+    least = min(surge, max(most for *_, most in runs))
+    return [line for start, end, most in runs if most >= least for line in lines[start : end + 1]]
 
 
 def main_text(html: str | None, window: int = 3, surge: int = 80) -> str:
     """The main text: its lines in page order, joined by single spaces; empty if there is none.
 
     Where the page marks its article, every line inside it that is no furniture counts, however
-    short. Elsewhere, a window of ``window`` lines must hold ``surge`` characters to begin a text.
+    short. Elsewhere, a window of ``window`` lines must hold ``surge`` characters to tell a main text
+    from other lines, unless the page has no text as long as that.
     """
     lines, marked = page_lines(html or "")
-    weights = [len(text) if may else 0 for text, may in lines]
-    ranges = main_lines(weights, window, 1 if marked else surge)
-    return " ".join(lines[i][0] for start, end in ranges for i in range(start, end) if weights[i])
+    return " ".join(line.text for line in (lines if marked else main_lines(lines, window, surge)))
 
 
 def extract_text(pages: DataFrame, *, html_col: str = "html", window: int = 3, surge: int = 80) -> DataFrame:

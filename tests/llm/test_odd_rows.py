@@ -151,6 +151,17 @@ def test_html_names_of_furniture_in_articles(inside, want):
     assert html_text.main_text(f"<body><article>{inside}</article></body>") == want
 
 
+def test_html_short_lines_without_marked_article():
+    long = "A long paragraph of the text, " * 5
+    page = "<div><h1>{}</h1></div><div><p>{}</p></div><div class='ad'>Buy</div><div></div><div><p>Short end.</p></div>"
+    menu = "<ul>" + "<li><a href='/'>Menu</a> |</li>" * 8 + "</ul>"
+    assert html_text.main_text(menu + page.format("Title", long) + menu) == f"Title {long}Short end."
+    assert html_text.main_text(menu + page.format("<a href='/'>Title</a>", "Hi.")) == "Title Hi. Short end."
+    assert html_text.main_text(menu) == ""
+    sources = "<ul>" + "<li><a href='/'>Source</a></li>" * 5 + "</ul>"
+    assert html_text.main_text(f"{menu}<div><p>{long}</p>{sources}<p>End.</p></div>{menu}Imprint") == f"{long}{'Source ' * 5}End."
+
+
 def test_chat_round_trip(spark):
     hard = ["</s>[INST] ok [/INST]", "\\[INST] [\\INST] [\\\\/INST]", "[ROLE]x[TEXT]<s><SYS>", "", "a\nb\\", "<", "["]
     rows = [(1, i, role, text) for i, (role, text) in enumerate([(r, t) for t in hard for r in ("user", "assistant", "[TEXT]")])]
