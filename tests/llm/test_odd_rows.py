@@ -127,6 +127,27 @@ def test_nested_secrets():
     assert secret_scan.find_secrets(json.dumps({"api_key": "abcdef"})) == [("assign", 2, 19, 0)]
 
 
+def test_secrets_beside_other_signs():
+    secret = "password=hunter2hunter2"  # made up for the test, like all encodings of it
+    code = base64.b64encode(secret.encode()).decode()
+    packed = base64.encodebytes(gzip.compress(("".join(map(chr, range(48, 120))) * 2 + secret).encode())).decode().strip()
+    assert "\n" in packed
+    layers = [
+        *(quote(sign + " ") + quote(secret, safe="") for sign in "\xa0\ufeff\u200b\u3000"),
+        "%E9%20" + quote(secret, safe=""),
+        base64.b64encode(secret.encode("utf-16")).decode(),
+        base64.b64encode(secret.encode("utf-16-be")).decode(),
+        packed,
+        packed.replace("\n", "\\n"),
+        *(f"{'path/to'[:n]}/{code}" for n in range(4, 8)),
+        f"key-{code}",
+    ]
+    for layer in layers:
+        found = secret_scan.find_secrets(f"see {layer} here")
+        assert ("assign", 4, 4 + len(layer), 1) in found, layer
+    assert secret_scan.find_secrets(f"{code}\nThe end") == [("assign", 0, len(code), 1)]
+
+
 def test_html_without_marked_article():
     menu = "<ul>" + "<li><a href='/'>Menu</a></li>" * 8 + "</ul>"
     body = "<div>A first long paragraph &amp; some more text to read,</div><div>and a <b>sec</b>ond one\n that is long as well.</div>"
