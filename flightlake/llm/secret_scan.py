@@ -16,7 +16,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import repeat
+from itertools import chain, repeat
 from urllib.parse import unquote_to_bytes
 
 from pyspark.sql import DataFrame
@@ -75,7 +75,7 @@ def find_plain(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def _unpacked(source: Iterator[bytes], left: list[int]) -> Iterator[bytes]:
-    """The content of the first member of gzip, zlib or bzip2 data, in small pieces.
+    """The content of gzip, zlib or bzip2 data, of all members one after another, in small pieces.
 
     Broken data gives what comes before the break. ``left`` gets the number of bytes of the last
     piece of ``source`` that were not used.
@@ -99,8 +99,7 @@ def _unpacked(source: Iterator[bytes], left: list[int]) -> Iterator[bytes]:
                 return
             data = opened.unused_data if opened.eof else getattr(opened, "unconsumed_tail", b"")
             if opened.eof:
-                left[0] = len(data)
-                return
+                opened = None
     if hasattr(opened, "flush"):
         yield opened.flush()
 
@@ -115,9 +114,17 @@ def _taken(stream: Iterator[bytes], size: int) -> bytes:
 
 
 def _contents(stream: Iterator[bytes], size: int) -> Iterator[bytes]:
-    """The first ``size`` bytes or so of the stream."""
-    if window := _taken(stream, size):
+    """The stream in windows of about ``size`` bytes, each of which repeats half of the one before."""
+    begun = set()
+    window = _taken(stream, size)
+    while len(window) >= size and _PACKED.match(window) and (mark := _mark(window)) not in begun:
+        begun.add(mark)
+        stream = _unpacked(chain([window], stream), [0])
+        window = _taken(stream, size)
+    while window:
         yield window
+        more = _taken(stream, size // 2) if len(window) >= size // 2 else b""
+        window = window[-(size // 2) :] + more if more else b""
 
 
 def _readable(data: bytes, size: int) -> Iterator[str | bytes]:
@@ -218,8 +225,9 @@ def find_secrets(text: str | None, window_bytes: int = 1 << 24) -> list[tuple[st
     """All secrets as (kind, start, end, depth), by start, then kind, then depth; depth 0 lies open.
 
     One stretch of text with several secrets of a kind inside gives one entry, at
-    the least depth. ``window_bytes`` bounds how much of one compressed stretch is read, so that no
-    crafted data fills the memory.
+    the least depth. Compressed data is read to its end, however much it unfolds to, in overlapping windows of
+    ``window_bytes``, so that no crafted data fills the memory. Only an encoded stretch inside it that is
+    longer than half a window is read in parts.
     """
     text = text or ""
     found = {(kind, start, end): 0 for kind, start, end in find_plain(text)}

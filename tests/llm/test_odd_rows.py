@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import json
 import time
+import zlib
 from urllib.parse import quote
 
 import numpy as np
@@ -148,6 +150,20 @@ def test_secrets_beside_other_signs():
     assert secret_scan.find_secrets(f"{code}\nThe end") == [("assign", 0, len(code), 1)]
 
 
+def test_secrets_far_inside_compressed_data():
+    secret = b" password=hunter2hunter2 "  # made up for the test
+    filler = "é".encode() * 40_000
+    nested = secret
+    for _ in range(12):
+        nested = gzip.compress(nested)
+    large = gzip.compress(gzip.compress(b"x" + filler + secret + filler))
+    members = gzip.compress(b"first") + gzip.compress(secret[:12]) + gzip.compress(secret[12:])
+    for data in (nested, large, members, bz2.compress(filler + secret), zlib.compress(filler + secret)):
+        text = base64.b64encode(data).decode()
+        found = secret_scan.find_secrets(text, window_bytes=1 << 12)
+        assert [(kind, start, end) for kind, start, end, _ in found] == [("assign", 0, len(text))]
+
+
 def test_html_without_marked_article():
     menu = "<ul>" + "<li><a href='/'>Menu</a></li>" * 8 + "</ul>"
     body = "<div>A first long paragraph &amp; some more text to read,</div><div>and a <b>sec</b>ond one\n that is long as well.</div>"
