@@ -69,6 +69,19 @@ class Forest:
             yield found
 
 
+def _dealt(ids: np.ndarray, shares: int) -> np.ndarray:
+    """A share for each id; ids with a common factor are spread as well as others."""
+    mixed = np.asarray(ids, np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed >> np.uint64(32)) % np.uint64(shares)).astype(np.int64)
+
+
+def best_held(wanted: np.ndarray, there: np.ndarray, most: int, max_scores: int = 4_000_000) -> Iterator[np.ndarray]:
+    """For each wanted vector the places of the ``most`` best ones there; no more than ``max_scores`` are held at once."""
+    step = max(1, max_scores // len(there))
+    for at in range(0, len(wanted), step):
+        yield from np.argpartition(-(wanted[at : at + step] @ there.T), most - 1, axis=1)[:, :most].copy()
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     is_query,
@@ -80,6 +93,7 @@ def nearest_neighbours(
     leaf_rows: int = 800,
     visited_share: float = 0.13,
     max_sample: int = 20_000,
+    query_rows: int = 25_000,
 ) -> DataFrame:
     """The ``k`` nearest other rows found for every row for which ``is_query`` holds.
 
@@ -87,7 +101,8 @@ def nearest_neighbours(
     ties go to the smaller id. All rows are indexed. The trees are fitted on at most
     ``max_sample`` vectors; they grow with the table until a leaf holds about
     ``leaf_rows`` vectors, or the sample is used up, when each leaf is searched in blocks of that size. A query visits
-    ``visited_share`` of all leaves: more finds more of the true neighbours, for more work.
+    ``visited_share`` of all leaves: more finds more of the true neighbours, for more work. Queries are dealt into
+    shares of about ``query_rows``, and a task compares one share with one block, so its memory does not grow with the table.
 
     Rows take no part if the id is null, or the vector is null, zero, of another
     length than most, or holds a null, NaN or infinity. Repeated rows count once. No usable row gives no result.
@@ -97,14 +112,16 @@ def nearest_neighbours(
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf))
         & F.exists("vector", lambda x: x != 0)
     )
-    sizes = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    length, rows = (sizes["size"], sizes["count"]) if sizes else (1, 0)
+    counts = F.count("*").alias("rows"), F.count_if(is_query(F.col("id"))).alias("queries")
+    sizes = usable.groupBy(F.size("vector").alias("size")).agg(*counts).orderBy(F.desc("rows"), "size").first()
+    length, rows, queries = sizes or (1, 0, 0)
     usable = usable.where(F.size("vector") == length)
 
     taken = usable.select("vector").orderBy(F.xxhash64("id")).limit(max_sample).collect()
     sample = np.array([row.vector for row in taken], float).reshape(-1, length)
     depth = max(0, min(round(math.log2(max(1, rows / leaf_rows))), int(math.log2(max(1, len(sample) / 16)))))
     blocks = max(1, math.ceil(rows / 2**depth / (4 * leaf_rows)))
+    shares = max(1, math.ceil(queries / query_rows))
     forest = vectors.sparkSession.sparkContext.broadcast(Forest(sample, trees, depth))
     visited = max(1, math.ceil(visited_share * trees * 2**depth))
 
@@ -119,20 +136,27 @@ def nearest_neighbours(
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             leaves = forest.value.leaves(np.stack(frame["vector"]))
+            blocks_of = _dealt([ids[0] for ids in frame["ids"]], blocks)
             for tree in range(trees):
-                yield frame.assign(tree=tree, leaf=leaves[:, tree], block=[ids[0] % blocks for ids in frame["ids"]])
+                for share in range(shares):
+                    yield frame.assign(tree=tree, leaf=leaves[:, tree], block=blocks_of, share=share)
 
     def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        step = max(1, 2_000_000 // length)
         for frame in frames:
             for at in range(0, len(frame), 500):
                 part = frame.iloc[at : at + 500]
-                found = forest.value.visits(np.stack(part["vector"]), visited)
-                places = [[(tree, leaf, b) for tree, leaf in pairs for b in range(blocks)] for pairs in found]
-                long = part.assign(place=places).explode("place")
-                long[["tree", "leaf", "block"]] = np.array(long["place"].tolist(), np.int64).reshape(-1, 3)
-                yield long.drop(columns="place")
-
-    place = "tree long, leaf long, block long"
+                ids, held = part["id"].to_numpy(), part["vector"].to_numpy()
+                own = _dealt(ids, shares)
+                found = np.array(list(forest.value.visits(np.stack(held), visited)), np.int64)
+                for begin in range(0, found.shape[0] * found.shape[1] * blocks, step):
+                    row = np.arange(begin, min(begin + step, found.shape[0] * found.shape[1] * blocks))
+                    query, nth = np.divmod(row // blocks, found.shape[1])
+                    tree, leaf = found[query, nth].T
+                    columns = {"id": ids[query], "vector": held[query], "tree": tree, "leaf": leaf}
+                    yield pd.DataFrame({**columns, "block": row % blocks, "share": own[query]})
+
+    place = "tree long, leaf long, block long, share long"
     stored = distinct.mapInPandas(index, f"vector array<double>, ids array<long>, {place}")
     asked = usable.where(is_query(F.col("id"))).distinct().mapInPandas(visit, f"id long, vector array<double>, {place}")
 
@@ -141,10 +165,9 @@ def nearest_neighbours(
             return pd.DataFrame(columns=["query_id", "ids", "scores"], dtype=object)
         wanted, there = np.stack(queries["vector"]), np.stack(held["vector"])
         most = min(k + 1, len(there))
-        best = np.argpartition(-(wanted @ there.T), most - 1, axis=1)[:, :most]
         ids = held["ids"].to_numpy()
         rows = []
-        for query, vector, places in zip(queries["id"], wanted, best, strict=True):
+        for query, vector, places in zip(queries["id"], wanted, best_held(wanted, there, most), strict=True):
             scores = (there[places] * vector).sum(axis=1)
             rows.append((query, np.concatenate(ids[places]), np.repeat(scores, [len(i) for i in ids[places]])))
         return pd.DataFrame(rows, columns=["query_id", "ids", "scores"])
@@ -160,7 +183,7 @@ def nearest_neighbours(
             {"query_id": query, "rank": np.arange(1, len(order) + 1), id_col: ids[order], "score": scores[order]}
         )
 
-    keys = ("tree", "leaf", "block")
+    keys = ("tree", "leaf", "block", "share")
     in_leaves = asked.groupBy(*keys).cogroup(stored.groupBy(*keys))
     candidates = in_leaves.applyInPandas(rank_leaf, "query_id long, ids array<long>, scores array<double>")
     return candidates.groupBy("query_id").applyInPandas(

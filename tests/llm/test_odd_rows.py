@@ -7,6 +7,7 @@ import bz2
 import gzip
 import json
 import time
+import tracemalloc
 import zlib
 from urllib.parse import quote
 
@@ -112,6 +113,24 @@ def test_neighbours_of_odd_vectors(spark):
     assert neighbours.nearest_neighbours(frame.where("false"), lambda i: i == 0).count() == 0
 
 
+def test_neighbours_of_many_queries(spark):
+    random = np.random.default_rng(3)
+    held = random.standard_normal((600, 8))
+    frame = spark.createDataFrame([(20 * i, v.tolist()) for i, v in enumerate(held)], "vec_id long, embedding array<double>")
+    limits = {"k": 3, "trees": 2, "leaf_rows": 10, "max_sample": 64, "visited_share": 1.0, "query_rows": 200}
+    found = neighbours.nearest_neighbours(frame, lambda i: i % 20 == 0, **limits).orderBy("query_id", "rank").collect()
+    scores = held @ held.T
+    np.fill_diagonal(scores, -np.inf)
+    assert [r.vec_id // 20 for r in found] == np.argsort(-scores, axis=1)[:, :3].ravel().tolist()
+    assert np.bincount(neighbours._dealt(np.arange(600) * 20, 3)).max() < 300
+
+    wanted = random.standard_normal((40_000, 8))
+    tracemalloc.start()
+    assert sum(len(places) for places in neighbours.best_held(wanted, held, 3)) == 120_000
+    assert tracemalloc.get_traced_memory()[1] < 120e6  # all scores at once take 192 MB, and twice that again
+    tracemalloc.stop()
+
+
 def test_nested_secrets():
     secret = "password=hunter2hunter2"  # made up for the test
     layers = [
