@@ -36,8 +36,14 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark.
+
+    A passage is ten words of an item. A shorter item counts as a whole if it has a question of five words or
+    more with it; a bare answer, which may be a common word, tells nothing about a document.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    n_words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    benchmark = benchmark.where((n_words >= 10) | ((n_words >= 5) & F.col("text").rlike("[?\uff1f\u061f]")))
     return decontamination.find_contamination(docs, benchmark).where(F.size("hit_words") == 0).select(docs.columns)
 
 
