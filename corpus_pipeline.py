@@ -30,11 +30,30 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
+    """Of each group of near-duplicates, keep the document with the smallest id.
+
+    Different texts with one id are documents of their own; of rows with the same id and text, one stays.
+    """
+    if not docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").isEmpty():
+        return _keep_one_of_shared_ids(spark, docs)
     dropped = near_dedup.near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
+def _keep_one_of_shared_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The same for ids that several rows have: each text gets a number of its own, in the order of the ids."""
+    key = ["doc_id", "text_hash"]
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    named = hashed.where("doc_id is not null").dropDuplicates(key)
+    folder = new_work_dir(spark, "document_numbers")
+    numbers = named.select(key).orderBy(key).withColumn("number", F.monotonically_increasing_id())
+    numbers.write.parquet(f"{folder}/numbers")
+    numbered = named.join(spark.read.parquet(f"{folder}/numbers"), key)
+    dropped = near_dedup.near_duplicates(numbered, id_col="number").where("not kept").select("number")
+    kept = numbered.join(dropped.hint("shuffle_hash"), "number", "left_anti").select(docs.columns)
+    return kept.unionByName(docs.where("doc_id is null"))
+
+
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark.
 
