@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.llm import (
+    alignment,
     chat_format,
     decontamination,
+    divergence,
+    exact_dedup,
     html_text,
     language_id,
     line_dedup,
@@ -32,9 +35,9 @@ def _sha256(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
 
-def tokenizer_file() -> str:
-    """The vocabulary used for training sequences, in the folder named by TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary, by default that of training sequences, in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -141,3 +144,22 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles, directly or in chains."""
     return near_dedup.near_duplicates(_table(spark, root, "documents"), shingle_words=4)
+
+
+def aligned_tokenizations(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual their links of token ids are in all documents."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = alignment.align_tokens(_table(spark, root, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    counted = alignment.count_links(aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the wording of each source is from the others of its language, and the terms it favours."""
+    return divergence.source_divergence(_table(spark, root, "documents"))
+
+
+def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents whose texts are the same but for white space, and which of them stays."""
+    return exact_dedup.add_documents(_table(spark, root, "documents"))
