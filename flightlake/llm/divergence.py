@@ -112,7 +112,9 @@ def _frequent_terms(counted: DataFrame, folder: str, min_documents: int) -> Data
             break
         length *= 2
     frequent = spark.read.schema("lang string, prefix binary, complete boolean, length int").parquet(f"{folder}/frequent")
-    return frequent.where("complete").select("lang", F.col("prefix").alias("term"))
+    # Stored alone, the terms are small enough in most corpora for Spark to send them to the counts instead of shuffling those.
+    frequent.where("complete").select("lang", F.col("prefix").alias("term")).write.parquet(f"{folder}/kept")
+    return spark.read.schema("lang string, term binary").parquet(f"{folder}/kept")
 
 
 def _share(count: str, smoothing: int) -> Column:
@@ -146,8 +148,8 @@ def source_divergence(
     min_documents: int = 30,
     smoothing: int = 5,
     top_terms: int = 50,
-    max_entries: int = 800_000,
-    max_cells: int = 2_000_000,
+    max_entries: int = 1_500_000,
+    max_cells: int = 50_000,
     max_sources: int = 1000,
 ) -> DataFrame:
     """How far each source of a language is from the others, and which terms it favours.
