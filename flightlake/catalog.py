@@ -11,12 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.operators import bronze_reports, encounters, gold, graph, holding, models, quality, silver_reports, snapshots, tracks, traffic
+from flightlake.operators import (
+    bronze_reports,
+    encounters,
+    gold,
+    graph,
+    history,
+    holding,
+    models,
+    positions,
+    quality,
+    silver_reports,
+    snapshots,
+    tracks,
+    traffic,
+)
 from flightlake.plans import cycle, layers
-from flightlake.schemas import BRONZE, BRONZE_COLUMNS, SILVER, SILVER_COLUMNS
+from flightlake.schemas import BRONZE, BRONZE_COLUMNS, DECODED, SILVER, SILVER_COLUMNS
 from flightlake.sources import payloads as payload_docs
 from flightlake.sources.tables import read_bronze, read_legacy_bronze, read_payloads, read_silver, read_table, table_path
 from flightlake.streaming import jobs as streams
+from flightlake.streaming import landing
 from flightlake.workspace import new_work_dir
 
 
@@ -251,19 +266,22 @@ def archive_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Decodes landed payloads into a fresh bronze folder (undecodable ones to quarantine)."""
-    docs = read_payloads(spark, root)
     work = new_work_dir(spark, "ingest")
-    payload_docs.quarantine(docs).write.mode("append").parquet(f"{work}/quarantine")
-    payload_docs.write_bronze(payload_docs.decode_payloads(docs), f"{work}/bronze")
-    return spark.read.schema(BRONZE).parquet(f"{work}/bronze").select(*BRONZE_COLUMNS)
+    payload_docs.write_decoded(payload_docs.decode_documents(read_payloads(spark, root)), work)
+    return payload_docs.bronze_rows(spark.read.schema(DECODED).parquet(work))
 
 
 def stream_ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream-ingest")
-    streams.ingest_stream(
-        spark, streams.payload_stream(spark, root), f"{work}/bronze", f"{work}/quarantine", f"{work}/checkpoints"
-    )
-    return streams.read_stream_output(spark, f"{work}/bronze", BRONZE).select(*BRONZE_COLUMNS)
+    landing.landing_stream(spark, streams.payload_stream(spark, root), work, f"{work}/checkpoint")
+    return landing.landed_bronze(spark, work)
+
+
+def live_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Takes landed payloads into a fresh store as a stream and returns the latest position of every aircraft."""
+    work = new_work_dir(spark, "live")
+    landing.landing_stream(spark, streams.payload_stream(spark, root), work, f"{work}/checkpoint", live=True)
+    return landing.live_positions(spark, work)
 
 
 def snapshot_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -410,3 +428,18 @@ def separation_losses(spark: SparkSession, root: str) -> DataFrame:
 
 def holding_patterns(spark: SparkSession, root: str) -> DataFrame:
     return holding.holding_patterns(read_table(spark, root, "dense_states"))
+
+
+def traffic_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return history.traffic_revisions(read_bronze(spark, root))
+
+
+def clock_positions(spark: SparkSession, root: str) -> DataFrame:
+    return positions.clock_positions(read_table(spark, root, "dense_states"))
+
+
+def period_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the aircraft summaries as a gold table and answers from the stored table alone."""
+    table = f"{new_work_dir(spark, 'gold')}/aircraft_summaries"
+    gold.aircraft_summaries(read_silver(spark, root)).repartition(1).write.parquet(table)
+    return gold.period_aircraft(spark.read.parquet(table))

@@ -97,9 +97,18 @@ def exact_mean(c: str | Column, units_per_whole: int, steps_per_whole: int) -> C
     summation order. The quotient, in output steps, is rounded half away from
     zero; -0.0 becomes 0.0; a group without values gives null.
     """
-    units = F.round(col_of(c) * F.lit(units_per_whole)).try_cast("bigint")
-    per_step = units_per_whole // steps_per_whole
-    steps = F.try_divide(F.sum(units), F.count(units) * F.lit(per_step))
+    units = whole_units(c, units_per_whole)
+    return mean_of_units(F.sum(units), F.count(units), units_per_whole, steps_per_whole)
+
+
+def whole_units(c: str | Column, units_per_whole: int) -> Column:
+    """The value as a whole number of units (``1 / units_per_whole``); null if it has none."""
+    return F.round(col_of(c) * F.lit(units_per_whole)).try_cast("bigint")
+
+
+def mean_of_units(total: Column, count: Column, units_per_whole: int, steps_per_whole: int) -> Column:
+    """The mean in steps of ``1 / steps_per_whole`` from a sum of whole units; see :func:`exact_mean`."""
+    steps = F.try_divide(total, count * F.lit(units_per_whole // steps_per_whole))
     return F.round(steps) / F.lit(float(steps_per_whole)) + F.lit(0.0)
 
 

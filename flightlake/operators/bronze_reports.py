@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions.columns import in_box, infer_on_ground, round_half_up, utc_date, utc_hour
+from flightlake.operators.silver import filter_airborne
 from flightlake.schemas import BRONZE_COLUMNS, COLLECTION_BOX, Box
 
 
@@ -45,7 +46,8 @@ def airborne_sample(bronze: DataFrame, n: int = 5) -> DataFrame:
     """First ``n`` rows flagged airborne with a callsign, in a total order; planned as a top-k."""
     order = ["ingestion_ts", "icao24", "time_position", "origin_country", "callsign", "baro_altitude", "velocity"]
     return (
-        bronze.where(~F.col("on_ground") & F.col("callsign").isNotNull())
+        filter_airborne(bronze)
+        .where(F.col("callsign").isNotNull())
         .orderBy(*[F.asc_nulls_last(c) for c in order])
         .limit(n)
         .select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.columns import EARTH_RADIUS_KM, haversine_km
 from flightlake.operators.sequence import running_count, with_previous
+from flightlake.operators.silver import filter_airborne
 from flightlake.workspace import checkpoint_root
 
 
@@ -30,7 +31,7 @@ def separation_losses(
     cells within reach, so each pair meets once. An encounter ends when the next conflict comes over ``gap_s`` later.
     """
     flying = (
-        positions.where(~F.coalesce("on_ground", F.lit(False)))
+        filter_airborne(positions, null_is_ground=False)
         .select("icao24", "time_position", "latitude", "longitude", "baro_altitude")
         .dropna()
         .distinct()

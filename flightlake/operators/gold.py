@@ -53,6 +53,34 @@ def country_ranking(silver: DataFrame) -> DataFrame:
     )
 
 
+def aircraft_summaries(silver: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Rows and a sketch of the aircraft of each date, hour and region.
+
+    The sketches can be united over any cells, in which an aircraft then counts once; ``lg_k`` is the logarithm of their size.
+    A sketch of few aircraft takes little space, and one of many at most about ``2 ** (lg_k - 1)`` bytes.
+    """
+    return silver.groupBy(*HOURLY_GRAIN).agg(
+        observation_count().alias("observations"), F.hll_sketch_agg("icao24", F.lit(lg_k)).alias("aircraft")
+    )
+
+
+def period_aircraft(summaries: DataFrame) -> DataFrame:
+    """Observations and estimated distinct aircraft per day, week and month, by region and over all (region null).
+
+    Read from :func:`aircraft_summaries` alone. Days are united first, so that weeks and months read few sketches.
+    """
+
+    def unite(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.groupBy(*by).agg(F.sum("observations").alias("observations"), F.hll_union_agg("aircraft").alias("aircraft"))
+
+    regions = F.explode(F.array(F.col("region"), F.lit(None)))
+    starts = [("day", F.col("ingest_date")), *((p, F.trunc("ingest_date", p)) for p in ("week", "month"))]
+    periods = F.inline(F.array(*(F.struct(F.lit(p).alias("period"), start.alias("period_start")) for p, start in starts)))
+    days = unite(summaries, "ingest_date", "region").select("ingest_date", regions.alias("region"), "observations", "aircraft")
+    united = unite(days.select("*", periods), "period", "period_start", "region")
+    return united.withColumn("approx_aircraft", F.hll_sketch_estimate("aircraft")).drop("aircraft")
+
+
 def dim_date(silver: DataFrame) -> DataFrame:
     """Each observed date with its weekday (0 Sunday); no calendar gaps filled."""
     return (

@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.operators.sequence import running_count, with_previous
+from flightlake.operators.silver import filter_airborne
 from flightlake.workspace import checkpoint_root
 
 _CIRCLE = 36_000  # hundredths of a degree
 
 
 def _points(positions: DataFrame) -> DataFrame:
-    return positions.where(
+    return filter_airborne(positions, null_is_ground=False).where(
         F.col("icao24").isNotNull()
         & F.col("time_position").isNotNull()
-        & ~F.coalesce("on_ground", F.lit(False))
         & F.col("true_track").between(0, 360)
         & F.col("baro_altitude").isNotNull()
         & ~F.isnan("baro_altitude")

@@ -75,4 +75,5 @@ def silver_from_bronze(bronze: DataFrame, boxes=REGION_BOXES) -> DataFrame:
 
 def filter_airborne(df: DataFrame, flag: str = "on_ground", null_is_ground: bool = True) -> DataFrame:
     """Airborne rows; ``null_is_ground`` says how a missing flag is read."""
-    return df.where(~F.coalesce(F.col(flag), F.lit(null_is_ground)))
+    airborne = ~F.col(flag)
+    return df.where(airborne if null_is_ground else airborne | F.col(flag).isNull())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions.columns import day_of_week, hour_index, utc_date
+from flightlake.operators.silver import filter_airborne
 from flightlake.schemas import FALLBACK_REGION
 
 
@@ -64,7 +65,7 @@ def aircraft_first_seen(silver: DataFrame) -> DataFrame:
 
 def _flying_with_altitude(silver: DataFrame) -> DataFrame:
     alt = F.col("altitude_m")
-    return silver.where(~F.col("on_ground") & alt.isNotNull() & ~F.isnan(alt))
+    return filter_airborne(silver).where(alt.isNotNull() & ~F.isnan(alt))
 
 
 def altitude_band_profile(silver: DataFrame, band_m: int = 1000) -> DataFrame:
@@ -298,7 +299,7 @@ def vertical_phase_counts(silver: DataFrame, threshold: float = 1.0) -> DataFram
     v = F.col("vertical_rate_ms")
     known = v.isNotNull() & ~F.isnan(v)
     return (
-        silver.where(~F.col("on_ground"))
+        filter_airborne(silver)
         .groupBy("ingest_date", "hour", "region")
         .agg(
             F.count_if(known & (v > F.lit(threshold))).alias("climbing"),

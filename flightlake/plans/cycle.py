@@ -1,6 +1,6 @@
 """The hourly run over a stored lake, and the refresh of its later layers by one batch.
 
-A store is a folder with ``bronze`` (one folder for each batch taken in), ``silver``, ``gold``, ``quarantine`` and
+A store is a folder with ``decoded`` (bronze and quarantine, one folder for each batch taken in), ``silver``, ``gold`` and
 ``reports``. A batch counts once the ids of its documents are completely written to ``taken``: what a broken
 run left behind before that isn't read, and the next run writes over it.
 """
@@ -16,8 +16,9 @@ from pyspark.sql.types import IntegerType, StructType
 from flightlake.operators import gold, quality, silver_reports
 from flightlake.operators.silver import silver_from_bronze
 from flightlake.plans import layers
-from flightlake.schemas import BRONZE, BRONZE_COLUMNS, SILVER
+from flightlake.schemas import BRONZE, DECODED, SILVER
 from flightlake.sources import payloads as documents
+from flightlake.workspace import complete_batches
 
 FACTS = ("hourly_traffic", "region_density", "country_ranking")
 SILVER_ORDER = ("hour", "icao24", "time_position")
@@ -32,42 +33,45 @@ LAYER_RANGES = {
 }
 
 
-def _batches(spark: SparkSession, store: str) -> int:
-    """How many batches the store has taken in completely."""
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store}/taken/batch=*/_SUCCESS")
-    return len(done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or [])
-
-
-def _add_batch(spark: SparkSession, store: str, bronze: DataFrame, ids: DataFrame) -> None:
-    batch = f"batch={_batches(spark, store)}"
-    layers.write_bronze_table(bronze, f"{store}/bronze/{batch}")
+def _add_batch(spark: SparkSession, store: str, decoded: DataFrame, ids: DataFrame) -> None:
+    batch = f"batch={complete_batches(spark, f'{store}/taken')}"
+    layers.write_clustered(decoded, f"{store}/decoded/{batch}", ("outcome", "ingest_date", "hour"))
     ids.write.mode("overwrite").parquet(f"{store}/taken/{batch}")
 
 
 def start_store(spark: SparkSession, store: str, bronze: DataFrame) -> None:
     """Begin a store with bronze rows collected earlier."""
-    _add_batch(spark, store, bronze, spark.createDataFrame([], "payload_id long"))
+    earlier = bronze.withColumn("outcome", F.lit("bronze"))
+    _add_batch(spark, store, earlier, spark.createDataFrame([], "payload_id long"))
+
+
+def _decoded(spark: SparkSession, store: str) -> DataFrame:
+    """What the complete batches decoded."""
+    schema = StructType([*DECODED.fields]).add("batch", IntegerType())
+    return spark.read.schema(schema).parquet(f"{store}/decoded").where(F.col("batch") < complete_batches(spark, f"{store}/taken"))
 
 
 def stored_bronze(spark: SparkSession, store: str) -> DataFrame:
     """The bronze rows of all complete batches."""
-    schema = StructType([*BRONZE.fields]).add("batch", IntegerType())
-    rows = spark.read.schema(schema).parquet(f"{store}/bronze")
-    return rows.where(F.col("batch") < _batches(spark, store)).select(*BRONZE_COLUMNS)
+    return documents.bronze_rows(_decoded(spark, store))
+
+
+def stored_quarantine(spark: SparkSession, store: str) -> DataFrame:
+    """The documents of all complete batches that can't be decoded."""
+    return documents.quarantined(_decoded(spark, store))
 
 
 def take_in(spark: SparkSession, store: str, landed: DataFrame) -> bool:
     """Decode the landed documents whose ids are new and append their rows to bronze; False if none is new.
 
-    Documents that can't be decoded go to ``quarantine``, and count as taken in.
+    Documents that can't be decoded go to quarantine in the same pass, and count as taken in.
     """
-    done = _batches(spark, store)
+    done = complete_batches(spark, f"{store}/taken")
     taken = spark.read.schema("payload_id long, batch int").parquet(f"{store}/taken").where(F.col("batch") < done)
     new = landed.join(taken, "payload_id", "left_anti").select(*landed.columns)
     if new.isEmpty():
         return False
-    documents.quarantine(new).write.mode("overwrite").parquet(f"{store}/quarantine/batch={done}")
-    _add_batch(spark, store, documents.decode_payloads(new), new.select("payload_id"))
+    _add_batch(spark, store, documents.decode_documents(new), new.select("payload_id"))
     return True
 
 

@@ -57,6 +57,18 @@ BRONZE = T.StructType(
 )
 BRONZE_COLUMNS = tuple(f.name for f in BRONZE.fields)
 
+# Decoded documents as they are stored: bronze rows, and with ``outcome`` "quarantine" the documents that can't be decoded.
+DECODED = T.StructType(
+    [
+        *BRONZE.fields,
+        T.StructField("payload_id", T.LongType()),
+        T.StructField("landed_ts", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+    ]
+)
+
 SILVER = T.StructType(
     [
         T.StructField("icao24", T.StringType()),

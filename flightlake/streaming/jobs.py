@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from flightlake.functions.columns import classify_region, infer_on_ground
 from flightlake.operators.snapshots import snapshot_collection_summary
 from flightlake.schemas import BRONZE, BRONZE_COLUMNS, PAYLOADS
-from flightlake.sources.payloads import decode_payloads, quarantine
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -51,47 +50,12 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def ingest_stream(
-    spark: SparkSession, payloads: DataFrame, bronze_dir: str, quarantine_dir: str, checkpoint_dir: str
-) -> None:
-    """Decode landed payloads into bronze, exactly once; undecodable bodies go to quarantine.
-
-    Bronze is written by the file sink, partitioned by collection date and
-    hour; its commit log keeps it apart from batch-written bronze, whose files a
-    reader of this folder would not see.
-    """
-    bronze = (
-        decode_payloads(payloads)
-        .writeStream.format("parquet")
-        .partitionBy("ingest_date", "hour")
-        .option("checkpointLocation", f"{checkpoint_dir}/bronze")
-        .trigger(availableNow=True)
-        .start(bronze_dir)
-    )
-    bad = (
-        quarantine(payloads)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-        .trigger(availableNow=True)
-        .start(quarantine_dir)
-    )
-    _run(bronze)
-    _run(bad)
-
-
-def read_stream_output(spark: SparkSession, folder: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(folder)
-
-
 def collection_summary_stream(spark: SparkSession, payloads: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     """Vectors and airborne vectors per landed snapshot, appended as snapshots arrive."""
     q = (
@@ -101,7 +65,7 @@ def collection_summary_stream(spark: SparkSession, payloads: DataFrame, out_dir:
         .trigger(availableNow=True)
         .start(out_dir)
     )
-    _run(q)
+    run_to_end(q)
 
 
 def _replace_result(out_dir: str):
@@ -134,7 +98,7 @@ def hourly_traffic_stream(spark: SparkSession, bronze: DataFrame, out_dir: str,
         .trigger(availableNow=True)
         .start()
     )
-    _run(q)
+    run_to_end(q)
 
 
 def first_copies(bronze: DataFrame) -> DataFrame:
@@ -167,7 +131,7 @@ def dedup_positions_stream(spark: SparkSession, bronze: DataFrame, out_dir: str,
         .trigger(availableNow=True)
         .start()
     )
-    _run(q)
+    run_to_end(q)
 
 
 def emitted_copies(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -221,7 +185,7 @@ def flight_sessions_stream(
         .trigger(availableNow=True)
         .start()
     )
-    _run(q)
+    run_to_end(q)
 
 
 def payload_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,3 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of a job, under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def complete_batches(spark: SparkSession, folder: str) -> int:
+    """How many ``batch=`` folders of ``folder`` were written to their end."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch=*/_SUCCESS")
+    return len(done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or [])

@@ -9,7 +9,7 @@ from flightlake.operators import gold
 from flightlake.operators.silver import silver_from_bronze
 from flightlake.plans import cycle, layers
 from flightlake.schemas import SILVER, SILVER_COLUMNS
-from flightlake.sources.payloads import decode_payloads
+from flightlake.sources.payloads import UNDECODABLE, decode_documents, decode_payloads, invalid_payloads, write_decoded
 from flightlake.sources.tables import read_bronze, read_payloads
 from tests.conftest import data_dir
 from tests.helpers import rows_of_spark
@@ -30,13 +30,15 @@ def test_cycle_takes_each_document_once(spark, root, tmp_path):
     half = landed.where("payload_id % 2 = 0")
     cycle.run_cycle(spark, store, half)
     # Rows that a broken run left behind do not count.
-    layers.write_bronze_table(bronze, f"{store}/bronze/batch=2")
+    write_decoded(decode_documents(landed), f"{store}/decoded/batch=2")
     assert cycle.stored_bronze(spark, store).count() == bronze.count() + decode_payloads(half).count()
     got = _rows(cycle.run_cycle(spark, store, landed))
     everything = bronze.unionByName(decode_payloads(landed))
     assert got == _rows(gold.hourly_traffic(silver_from_bronze(everything)))
     assert not cycle.take_in(spark, store, landed)
     assert _rows(cycle.stored_bronze(spark, store)) == _rows(everything)
+    refused = {r.payload_id for r in cycle.stored_quarantine(spark, store).collect()}
+    assert refused == {r.payload_id for r in invalid_payloads(landed).where(F.col("reason").isin(*UNDECODABLE)).collect()}
     checked = {r.table_name for r in spark.read.parquet(f"{store}/reports/nulls").collect()}
     assert checked == {"bronze", "silver", *layers.GOLD_TABLES}
     assert spark.read.parquet(f"{store}/reports/schema").where("status != 'ok'").count() == 0

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlake import catalog
-from flightlake.operators import gold
+from flightlake.operators import gold, silver
 from flightlake.plans import layers
 from flightlake.schemas import BRONZE, SILVER, SILVER_COLUMNS
 from flightlake.sources.tables import read_bronze, read_silver, table_path
@@ -152,3 +152,9 @@ def test_slicing_written_gold_matches_slice_facts(spark, root, tmp_path):
     assert got == Counter(
         rows_of_spark(want.select("ingest_date", "region", "origin_country", "observations", "distinct_aircraft"))
     )
+
+
+def test_airborne_filter_reads_a_missing_flag_as_told(spark):
+    flags = spark.createDataFrame([(1, True), (2, False), (3, None)], "n int, on_ground boolean")
+    assert [r.n for r in silver.filter_airborne(flags).collect()] == [2]
+    assert [r.n for r in silver.filter_airborne(flags, null_is_ground=False).collect()] == [2, 3]

@@ -144,19 +144,6 @@ def test_ingest_matches_plain_decoding(spark, root):
     assert got == expected_bronze(payload_rows(root))
 
 
-def test_stream_ingest_equals_batch_and_restart_adds_nothing(spark, root, tmp_path):
-    from flightlake.streaming import jobs as streams
-
-    want = expected_bronze(payload_rows(root))
-    out, bad, ckpt = str(tmp_path / "bronze"), str(tmp_path / "bad"), str(tmp_path / "ckpt")
-    streams.ingest_stream(spark, streams.payload_stream(spark, root), out, bad, ckpt)
-    first = Counter(rows_of_spark(streams.read_stream_output(spark, out).select(*catalog.BRONZE_COLUMNS)))
-    assert first == want
-    streams.ingest_stream(spark, streams.payload_stream(spark, root), out, bad, ckpt)
-    again = Counter(rows_of_spark(streams.read_stream_output(spark, out).select(*catalog.BRONZE_COLUMNS)))
-    assert again == want
-
-
 def test_invalid_payloads(spark, root):
     want = {(pid, norm(ts), issue(parse(body))) for pid, ts, body in payload_rows(root) if issue(parse(body))}
     got = set(rows_of_spark(docs.invalid_payloads(catalog.read_payloads(spark, root))))
