@@ -18,6 +18,7 @@ from flightlake.operators import (
     graph,
     history,
     holding,
+    lines,
     models,
     positions,
     quality,
@@ -443,3 +444,12 @@ def period_aircraft(spark: SparkSession, root: str) -> DataFrame:
     table = f"{new_work_dir(spark, 'gold')}/aircraft_summaries"
     gold.aircraft_summaries(read_silver(spark, root)).repartition(1).write.parquet(table)
     return gold.period_aircraft(spark.read.parquet(table))
+
+
+def track_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the points of simplified tracks and writes each track as a GeoJSON line; returns the points."""
+    work = new_work_dir(spark, "track-lines")
+    lines.track_lines(read_table(spark, root, "dense_states")).write.parquet(f"{work}/points")
+    points = spark.read.parquet(f"{work}/points")
+    lines.geojson_lines(points).write.text(f"{work}/geojson")
+    return points
