@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from flightlake.llm.batches import byte_signs
 from flightlake.workspace import new_work_dir
 
 # How byte-level vocabularies split texts before they merge bytes.
@@ -42,13 +43,6 @@ class Side:
         self.written = [f"{i}{sign}" for i in range(len(pieces)) for sign in ",|;"]
 
 
-def _byte_signs() -> dict[str, int]:
-    """The character that stands for each byte in byte-level vocabularies: itself if printable, else one from 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 @cache
 def byte_level_side(path: str) -> Side:
     """A byte-level BPE file of the tokenizers library; a space is put before each text.
@@ -60,7 +54,7 @@ def byte_level_side(path: str) -> Side:
 
     with open(path, encoding="utf-8") as file:
         stored = json.load(file)
-    signs, vocabulary = _byte_signs(), stored["model"]["vocab"]
+    signs, vocabulary = byte_signs(), stored["model"]["vocab"]
     special = {token["content"]: token["id"] for token in stored["added_tokens"]}
     known = {bytes(map(signs.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
     pieces = [b""] * (max([*vocabulary.values(), *special.values()]) + 1)

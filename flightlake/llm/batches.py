@@ -36,3 +36,10 @@ def add_columns(
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in stay), *new], labels)
 
     return frame.mapInArrow(run, StructType([*kept, *added.fields]))
+
+
+def byte_signs() -> dict[str, int]:
+    """The character that stands for each byte in byte-level vocabularies: itself if printable, else one from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}

@@ -14,10 +14,12 @@ makes the same sequences again from the same input split.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,51 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-# Words of Latin letters with at most one mark behind them: the mark never joins the word's tokens.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+from flightlake.llm.batches import byte_signs
+
+# Words of Latin letters with marks of ASCII behind them: marks other than apostrophes never join the word's tokens.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+
+
+class WordEncoder:
+    """Encodes many lower-case words of letters at once, with the vocabulary of a BPE file that marks the ends of words.
+
+    A space stands for the mark, so that tiktoken can merge the same pieces in the same order; a token that
+    ends with it ends a word.
+    """
+
+    MARK = "</w>"
+
+    def __init__(self, vocabulary: dict[str, int]):
+        import tiktoken
+
+        signs, mark = byte_signs(), self.MARK
+        pieces = {t: bytes(map(signs.__getitem__, t.removesuffix(mark))) + b" " * t.endswith(mark) for t in vocabulary}
+        ranks = {piece: vocabulary[token] for token, piece in pieces.items()}
+        self._encoding = tiktoken.Encoding("words", pat_str=r"\p{L}+ ", mergeable_ranks=ranks, special_tokens={})
+        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends[[vocabulary[token] for token in vocabulary if token.endswith(mark)]] = True
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        ids = np.array(self._encoding.encode_ordinary("".join(f"{word} " for word in words)), "<u4")
+        edges = (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
+        held = ids.tobytes()
+        return [held[a:b] for a, b in pairwise([0, *edges])]
+
+
+def _word_encoder(path: str) -> WordEncoder | None:
+    """One for files that lower-case texts, part letters from other signs and mark the ends of words; else None."""
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    model = stored["model"]
+    steps = [step["type"] for step in (stored["normalizer"] or {}).get("normalizers", [])]
+    splits = [step.get("pattern", {}).get("Regex", "") for step in (stored["pre_tokenizer"] or {}).get("pretokenizers", [])]
+    if "Lowercase" not in steps or model.get("end_of_word_suffix") != WordEncoder.MARK or not any(r"|[\p{L}]+|" in s for s in splits):
+        return None
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    special = {token["content"] for token in stored["added_tokens"]}
+    ordered = merged == sorted(merged) and merged[0] >= 512
+    return WordEncoder({t: i for t, i in model["vocab"].items() if t not in special}) if ordered else None
 
 
 class CachedTokenizer:
@@ -40,6 +85,7 @@ class CachedTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._words = _word_encoder(path)
         self._max_parts = max_parts
         self._ids: dict[str, bytes] = {}
 
@@ -55,10 +101,14 @@ class CachedTokenizer:
             self._ids.update((part, ids[a:b]) for part, a, b in zip(some, edges, edges[1:], strict=False))
 
     def _learn(self, parts: set[str]) -> None:
+        if not self._words:
+            self._encode(list(parts))
+            return
         plain = {part: found.groups() for part in parts if (found := _PLAIN.fullmatch(part))}
-        bare = {piece for word, mark in plain.values() for piece in (word.lower(), mark)}
-        bare.update(parts - plain.keys())
-        self._encode([part for part in bare if part not in self._ids])
+        words = [word for word in {word.lower() for word, _ in plain.values()} if word not in self._ids]
+        self._ids.update(zip(words, self._words.encode(words), strict=True))
+        others = parts - plain.keys() | {mark for _, mark in plain.values()}
+        self._encode([part for part in others if part not in self._ids])
         for part, (word, mark) in plain.items():
             self._ids[part] = self._ids[word.lower()] + self._ids[mark]
 
