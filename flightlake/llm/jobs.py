@@ -128,9 +128,10 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Format conversations for training and digest what can be read back from the formatted text."""
     written = chat_format.format_conversations(chat_format.format_segments(conversations))
-    turns = written.select("conv_id", "formatted", chat_format.read_turns(F.col("formatted")).alias("turns"))
+    turns = written.select("conv_id", "formatted", "segments", chat_format.read_turns(F.col("formatted")).alias("turns"))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learned = F.array_join(F.transform(F.filter("turns", lambda t: t["loss"]), lambda t: t["text"]), "")
+    masked = F.filter("segments", lambda s: s["loss"])
+    learned = F.array_join(F.transform(masked, lambda s: chat_format.unescape(s["text"], chat_format.INSTRUCTION)), "")
     return turns.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -168,7 +168,7 @@ def fit_language_model(
     """Train on a bounded sample: ``texts_per_language`` labelled texts of each language, none longer
     than ``max_text_length``, chosen by a hash of their id among the rows for which ``may_learn`` holds.
 
-    Fails if there is no labelled text to learn from.
+    Without any labelled text the model finds every language undetermined and rejects it.
     """
     labelled = (
         documents.where(may_learn)
@@ -189,7 +189,7 @@ def fit_language_model(
         .collect()
     )
     if not sample:
-        raise ValueError("no labelled texts to learn from")
+        return Model([UNDETERMINED], np.zeros((1, 1), np.float32), np.zeros(1), least_score=np.inf)
     return train([row.text for row in sample], [row.label for row in sample])
 
 

@@ -39,8 +39,8 @@ def repeated_line_bitmaps(
     """For each document that loses lines, which ones.
 
     A line goes if its key has at least ``min_length`` code points and a document with a smaller
-    id has the same key. Returns ``id``, ``text_hash`` and ``dropped``, an array of 64-bit words
-    up to the last one with a dropped line: line ``i`` goes if bit ``i % 64`` of word ``i / 64`` is set.
+    id has the same key. Returns ``id``, ``text_hash`` and ``dropped``, the 64-bit words that have a dropped line, each with
+    its number: line ``i`` goes if bit ``i % 64`` of word ``i / 64`` is set.
 
     Rows without an id take no part. Rows with the same id count as one document, so they take
     nothing from each other; ``text_hash`` tells them apart.
@@ -48,7 +48,9 @@ def repeated_line_bitmaps(
     text = F.col(text_col)
     lines = (
         documents.where(F.col(id_col).isNotNull())
-        .select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(lines_of(text)))
+        # Hashed and split before the lines are dealt out, or each line would carry and hash the whole text.
+        .select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), lines_of(text).alias("lines"))
+        .select("id", "text_hash", F.posexplode("lines"))
         .select("id", "text_hash", F.col("pos").alias("place"), line_key(F.col("col")).alias("key"))
         .where(F.length("key") >= min_length)
         .select("id", "text_hash", "place", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
@@ -64,10 +66,14 @@ def repeated_line_bitmaps(
         .groupBy("id", "text_hash", F.expr("place div 64").cast("int").alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, place % 64)")).alias("bits"))
     )
-    gathered = words.groupBy("id", "text_hash").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("set"))
-    last = F.array_max(F.map_keys("set"))
-    dense = F.transform(F.sequence(F.lit(0), last), lambda w: F.coalesce(F.try_element_at("set", w), F.lit(0).cast("long")))
-    return gathered.select("id", "text_hash", dense.alias("dropped"))
+    return words.groupBy("id", "text_hash").agg(F.collect_list(F.struct("word", "bits")).alias("dropped"))
+
+
+def _dropped_places(words: Column) -> Column:
+    """The numbers of the lines that the bitmap words mark."""
+    bits = F.sequence(F.lit(0), F.lit(63))
+    marked = F.transform(words, lambda w: F.transform(F.filter(bits, lambda b: F.getbit(w["bits"], b) == 1), lambda b: w["word"] * 64 + b))
+    return F.flatten(marked)
 
 
 def drop_repeated_lines(
@@ -86,14 +92,11 @@ def drop_repeated_lines(
         "_row", F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash")))
     )
     met = marked.join(bitmaps.hint("shuffle_hash"), "_row", "left")
-    kept = F.filter(
-        lines_of(text),
-        lambda _, i: F.coalesce(F.getbit(F.get("_dropped", F.floor(i / 64).cast("int")), i % 64), F.lit(0)) == 0,
-    )
-    n_lines = F.size(lines_of(text)).cast("long")
-    n_dropped = F.coalesce(
-        F.aggregate("_dropped", F.lit(0).cast("long"), lambda n, word: n + F.bit_count(word)), F.lit(0)
-    )
+    met = met.withColumns({"_lines": lines_of(text), "_gone": _dropped_places(F.col("_dropped"))})
+    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
+    kept = F.transform(places, lambda i: F.get("_lines", i))
+    n_lines = F.size("_lines").cast("long")
+    n_dropped = F.coalesce(F.size("_gone"), F.lit(0))
     new_text = F.when(F.col("_dropped").isNull(), text).otherwise(F.array_join(kept, "\n"))
     columns = [new_text.alias(c) if c == text_col else F.col(c) for c in documents.drop("n_lines", "n_dropped").columns]
     return met.select(*columns, n_lines.alias("n_lines"), n_dropped.cast("long").alias("n_dropped"))

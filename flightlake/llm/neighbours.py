@@ -76,10 +76,18 @@ def _dealt(ids: np.ndarray, shares: int) -> np.ndarray:
 
 
 def best_held(wanted: np.ndarray, there: np.ndarray, most: int, max_scores: int = 4_000_000) -> Iterator[np.ndarray]:
-    """For each wanted vector the places of the ``most`` best ones there; no more than ``max_scores`` are held at once."""
+    """For each wanted vector the places of the ``most`` best ones there, and of all that are as good as the last of them.
+
+    No more than ``max_scores`` are held at once.
+    """
     step = max(1, max_scores // len(there))
     for at in range(0, len(wanted), step):
-        yield from np.argpartition(-(wanted[at : at + step] @ there.T), most - 1, axis=1)[:, :most].copy()
+        scores = wanted[at : at + step] @ there.T
+        least = np.partition(scores, -most, axis=1)[:, -most]
+        # Products of whole blocks round differently from single ones.
+        least -= 1e-12 * np.maximum(scores.max(axis=1), -scores.min(axis=1))
+        for row, bound in zip(scores, least, strict=True):
+            yield np.flatnonzero(row >= bound)
 
 
 def nearest_neighbours(
@@ -166,9 +174,12 @@ def nearest_neighbours(
         wanted, there = np.stack(queries["vector"]), np.stack(held["vector"])
         most = min(k + 1, len(there))
         ids = held["ids"].to_numpy()
+        first = np.array([own[0] for own in ids])
         rows = []
         for query, vector, places in zip(queries["id"], wanted, best_held(wanted, there, most), strict=True):
             scores = (there[places] * vector).sum(axis=1)
+            best = np.lexsort((first[places], -scores))[:most]
+            places, scores = places[best], scores[best]
             rows.append((query, np.concatenate(ids[places]), np.repeat(scores, [len(i) for i in ids[places]])))
         return pd.DataFrame(rows, columns=["query_id", "ids", "scores"])
 
