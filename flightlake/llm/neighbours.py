@@ -83,7 +83,7 @@ def best_held(wanted: np.ndarray, there: np.ndarray, most: int, max_scores: int
     step = max(1, max_scores // len(there))
     for at in range(0, len(wanted), step):
         scores = wanted[at : at + step] @ there.T
-        least = np.partition(scores, -most, axis=1)[:, -most]
+        least = np.partition(scores, -most, axis=1)[:, -most].copy()
         # Products of whole blocks round differently from single ones.
         least -= 1e-12 * np.maximum(scores.max(axis=1), -scores.min(axis=1))
         for row, bound in zip(scores, least, strict=True):
