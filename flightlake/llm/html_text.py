@@ -19,15 +19,15 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from flightlake.llm.batches import add_columns
 
-# A comment, a declaration, a tag with its attributes, or a bare "<" that is text.
+# A comment, a declaration or a tag with its attributes; only in a quoted value after "=" does ">" not end the tag.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""", re.S
 )
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 # Elements whose content is no markup and no page text.
-RAW = frozenset("script style noscript template textarea title iframe svg math".split())
+RAW = frozenset("script style noscript template textarea title iframe svg".split())
 # Elements that stay inside a line.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
@@ -112,12 +112,13 @@ class Line(NamedTuple):
     box: int  # the innermost element around the line that is no part of a text
 
 
-def page_lines(html: str) -> tuple[list[Line], bool]:
-    """The page's lines that have text and are no furniture, in order, and whether an article is marked.
+def page_lines(html: str) -> list[Line]:
+    """The page's lines that have text and are no furniture, in order.
 
-    With a marked article (``article`` or ``main``), only lines inside one are given.
+    A new part begins where a marked article (``article`` or ``main``) does, and after it.
     """
-    lines: list[tuple[Line, bool]] = []
+    lines: list[Line] = []
+    still_open: Counter = Counter()
     parts: list[str] = []
     unlinked: list[str] = []
     opened: list[tuple[str, bool, bool, int]] = []  # name, in furniture, in a marked article, box
@@ -130,12 +131,15 @@ def page_lines(html: str) -> tuple[list[Line], bool]:
         if text:
             heading = any(name in HEADINGS for name, *_ in opened[-2:])
             links = not heading and len(unlinked) < len(parts) and not any(map(str.isalnum, unescape("".join(unlinked))))
-            lines.append((Line(text, links, part, state[2]), state[1]))
+            lines.append(Line(text, links, part, state[2]))
         parts.clear()
         unlinked.clear()
 
+    # Behind the last ">" there is no tag, only text and perhaps an open comment.
+    last = html.rfind(">") + 1
+    html = html[:last] + html[last:].partition("<!--")[0]
     while at < len(html):
-        found = _MARKUP.search(html, at)
+        found = _MARKUP.search(html, at, max(at, last))
         parts.append(html[at : found.start() if found else len(html)])
         if not in_link:
             unlinked.append(parts[-1])
@@ -157,17 +161,19 @@ def page_lines(html: str) -> tuple[list[Line], bool]:
             in_link = not found[1] and "href" in found[3].lower()
         if not found[1] and opened and (tag in BLOCKS or tag in ENDS):
             ended = ENDS.get(tag, ())
-            for i in range(len(opened) - 1, -1, -1):
+            might_end = still_open["p"] or any(still_open[name] for name in ended)
+            for i in range(len(opened) - 1, -1, -1) if might_end else ():
                 name, *before = opened[i]
                 if name in SCOPES:
                     break
                 if name in ended or (name == "p" and tag in BLOCKS):
                     if parts:
                         end_line()
+                    still_open.subtract(name for name, *_ in opened[i:])
                     del opened[i:]
                     state = before[0], before[1], before[2]
         furniture = not found[1] and _is_furniture(tag, found[3] or "", state[1])
-        if tag in INLINE and not furniture and not (found[1] and any(name == tag for name, *_ in opened)):
+        if tag in INLINE and not furniture and not (found[1] and still_open[tag]):
             continue
         end_line()
         if not found[1]:
@@ -175,20 +181,25 @@ def page_lines(html: str) -> tuple[list[Line], bool]:
                 part += 1
             if tag not in VOID and tag != "p" and not (found[3] or "").endswith("/"):
                 opened.append((tag, *state))
+                still_open[tag] += 1
                 boxes += 1
                 marked = (state[1] or tag in ("article", "main")) and not furniture
+                part += marked and not state[1]
                 state = state[0] or furniture, marked, state[2] if tag in TEXT_PARTS else boxes
             elif tag == "p" and furniture:
                 opened.append((tag, *state))
+                still_open[tag] += 1
                 state = True, False, state[2]
-        elif any(name == tag for name, *_ in opened):
-            while opened[-1][0] != tag:
-                opened.pop()
-            _, *before = opened.pop()
+        elif still_open[tag]:
+            while True:
+                name, *before = opened.pop()
+                still_open[name] -= 1
+                if name == tag:
+                    break
+            part += state[1] and not before[1] and not state[0]
             state = before[0], before[1], before[2]
     end_line()
-    marked = any(inside for _, inside in lines)
-    return [line for line, inside in lines if inside or not marked], marked
+    return lines
 
 
 def main_lines(lines: list[Line], window: int, surge: int) -> list[Line]:
@@ -220,12 +231,10 @@ def main_lines(lines: list[Line], window: int, surge: int) -> list[Line]:
 def main_text(html: str | None, window: int = 3, surge: int = 80) -> str:
     """The main text: its lines in page order, joined by single spaces; empty if there is none.
 
-    Where the page marks its article, every line inside it that is no furniture counts, however
-    short. Elsewhere, a window of ``window`` lines must hold ``surge`` characters to tell a main text
-    from other lines, unless the page has no text as long as that.
+    A window of ``window`` lines must hold ``surge`` characters to tell a main text from other lines, unless
+    the page has no text as long as that.
     """
-    lines, marked = page_lines(html or "")
-    return " ".join(line.text for line in (lines if marked else main_lines(lines, window, surge)))
+    return " ".join(line.text for line in main_lines(page_lines(html or ""), window, surge))
 
 
 def extract_text(pages: DataFrame, *, html_col: str = "html", window: int = 3, surge: int = 80) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from flightlake.llm import chat_format, jobs, language_id, line_dedup, neighbours
+from flightlake.llm import chat_format, html_text, jobs, language_id, line_dedup, neighbours
 from tests.llm.brute import sha
 
 
@@ -44,3 +45,27 @@ def test_a_document_of_very_many_lines(spark):
     found = line_dedup.drop_repeated_lines(docs).where("doc_id = 2").first()
     assert found.n_lines == 400_000 and found.n_dropped == 4000
     assert found.text == "\n".join(f"line number {i}" for i in range(400_000) if i % 100)
+
+
+STORY = "A story that goes on for a while. " * 9
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<p class="a"">He said "one"</p>', 'He said "one"'),
+        ("<p title=x'>It's <b>a</b> sentence.</p>", "It's a sentence."),
+        ('<p title="a > b">Text</p>', "Text"),
+        ("<p>So <math><mi>x</mi></math> is</p><!-- never closed", "So x is"),
+        (f"<article>Teaser</article><div><p>{STORY}</p></div><article>Another</article>", STORY.strip()),
+        (f"<main><h1>Title</h1><article><p>{STORY}</p><p>End.</p></article></main>Imprint", f"Title {STORY}End."),
+    ],
+)
+def test_text_of_odd_markup(html, text):
+    assert html_text.main_text(html) == text
+
+
+@pytest.mark.parametrize("stretch", ["<a", "<div>", "<ul><li>", '<a title="', '<p class="a">text '])
+def test_malformed_pages_take_time_in_proportion(stretch):
+    """A megabyte of each; work that grew with the square would take hours."""
+    html_text.main_text(stretch * (1_000_000 // len(stretch)))
