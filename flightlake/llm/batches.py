@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+ROWS_AT_ONCE = 500
+
 
 def add_columns(
     frame: DataFrame,
@@ -18,7 +20,7 @@ def add_columns(
 ) -> DataFrame:
     """Every row of ``frame`` with the columns ``added``; no row moves between tasks.
 
-    ``compute`` gets the ``inputs`` of one batch as lists and returns one list
+    ``compute`` gets the ``inputs`` of some rows as lists and returns one list
     (or array) for each added column. A column of ``frame`` that is named like an added
     one is replaced by it.
     """
@@ -31,9 +33,12 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = compute(*(batch.column(i).to_pylist() for i in places))
-            new = [pa.array(values, kind) for values, kind in zip(made, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in stay), *new], labels)
+            # A worker keeps the memory of its largest step for later tasks, so few texts are unpacked at once.
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                made = compute(*(part.column(i).to_pylist() for i in places))
+                new = [pa.array(values, kind) for values, kind in zip(made, types, strict=True)]
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in stay), *new], labels)
 
     return frame.mapInArrow(run, StructType([*kept, *added.fields]))
 

@@ -288,8 +288,8 @@ def pack_examples(
         kind = None
         for batch in batches:
             kind = batch.column(0).type
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, len(batch), 250):
+                part = batch.slice(at, 250)
                 texts = tokenizer.encode([text or "" for text in part.column(1).to_pylist()])
                 prompts = [b""] * len(texts)
                 if prompt_col:
