@@ -22,6 +22,7 @@ from flightlake.operators import (
     models,
     positions,
     quality,
+    routes,
     silver_reports,
     snapshots,
     tracks,
@@ -453,3 +454,7 @@ def track_lines(spark: SparkSession, root: str) -> DataFrame:
     points = spark.read.parquet(f"{work}/points")
     lines.geojson_lines(points).write.text(f"{work}/geojson")
     return points
+
+
+def common_routes(spark: SparkSession, root: str) -> DataFrame:
+    return routes.common_routes(read_table(spark, root, "dense_states"))
