@@ -162,15 +162,38 @@ def _changes(old: DataFrame, new: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return both.where(~F.col("old").eqNullSafe(F.col("new"))).withColumn("change", change)
 
 
+def _planned_dates(spark: SparkSession, store: str) -> list:
+    """Dates that earlier refreshes were about to change in silver without bringing gold to its end."""
+    planned = complete_batches(spark, f"{store}/refresh_dates")
+    if not planned:
+        return []
+    dates = spark.read.schema("ingest_date date, batch int").parquet(f"{store}/refresh_dates").where(F.col("batch") < planned)
+    if complete_batches(spark, f"{store}/refreshed"):
+        finished = spark.read.schema("plans int").parquet(f"{store}/refreshed").agg(F.max("plans")).first()[0]
+        dates = dates.where(F.col("batch") >= finished)
+    return [row.ingest_date for row in dates.select("ingest_date").distinct().collect()]
+
+
 def refresh_store(spark: SparkSession, store: str, staging: str, batch: DataFrame) -> DataFrame:
     """Bring silver and gold up to date with a new batch of bronze; return the hourly traffic rows that changed.
 
     The batch must be collected after everything stored. Only dates whose rows change are
     written, in silver and in each fact; dates left without rows are removed. ``staging`` is an empty
     folder that keeps the recomputed rows and the returned changes.
+
+    A refresh that was broken off is finished by the next one, with the same batch and another staging folder: the
+    dates to change are stored before silver changes, and count as open until gold is complete.
     """
-    dates, emptied = layers.merge_into_silver(spark, f"{store}/silver", f"{staging}/silver", batch)
+
+    def plan(dates: list) -> None:
+        rows = spark.createDataFrame([(date,) for date in dates], "ingest_date date").coalesce(1)
+        number = complete_batches(spark, f"{store}/refresh_dates")
+        rows.write.mode("overwrite").parquet(f"{store}/refresh_dates/batch={number}")
+
+    unfinished = _planned_dates(spark, store)
+    dates, emptied = layers.merge_into_silver(spark, f"{store}/silver", f"{staging}/silver", batch, before_write=plan)
     layers.drop_partitions(spark, f"{store}/silver", emptied)
+    dates = sorted({*dates, *unfinished})
     affected = F.col("ingest_date").isin(dates)
     _write_facts(spark, spark.read.schema(SILVER).parquet(f"{store}/silver").where(affected), f"{staging}/gold")
     for name in FACTS:
@@ -182,9 +205,12 @@ def refresh_store(spark: SparkSession, store: str, staging: str, batch: DataFram
         if changed:
             rows = fresh.where(F.col("ingest_date").isin(list(changed)))
             layers.write_clustered(rows, table, ("ingest_date",), _key(name), partitionOverwriteMode="dynamic")
-            layers.drop_partitions(spark, table, sorted(changed & set(emptied)))
+            left = {row[0] for row in rows.select("ingest_date").distinct().collect()}
+            layers.drop_partitions(spark, table, sorted(changed - left))
     if dates:
         _write_dimensions(spark, store)
+        plans, runs = (complete_batches(spark, f"{store}/{name}") for name in ("refresh_dates", "refreshed"))
+        spark.range(1).select(F.lit(plans).alias("plans")).coalesce(1).write.mode("overwrite").parquet(f"{store}/refreshed/batch={runs}")
     return spark.read.parquet(f"{staging}/changes/hourly_traffic").select(
         "ingest_date",
         "hour",

@@ -10,6 +10,8 @@ partitioning, this needs no sampling pass over the input.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,7 +138,12 @@ def drop_partitions(spark: SparkSession, table_dir: str, dates: list) -> None:
 
 
 def merge_into_silver(
-    spark: SparkSession, table_dir: str, staging_dir: str, new_bronze: DataFrame, boxes=REGION_BOXES
+    spark: SparkSession,
+    table_dir: str,
+    staging_dir: str,
+    new_bronze: DataFrame,
+    boxes=REGION_BOXES,
+    before_write: Callable[[list], None] | None = None,
 ) -> tuple[list, list]:
     """Upsert new bronze into the silver table at ``table_dir``, rewriting only affected dates.
 
@@ -151,6 +158,7 @@ def merge_into_silver(
     touched keys and once, pruned to the affected dates, to keep the untouched
     rows. The rewritten dates are staged under ``staging_dir`` before they
     replace the table's, since a table cannot be overwritten while it is read.
+    ``before_write`` is given these dates before the table changes.
 
     Returns (rewritten dates, emptied dates). An emptied date has no rows left;
     its folder still holds the old files until the owner of the table removes
@@ -183,6 +191,8 @@ def merge_into_silver(
     rewritten = kept.unionByName(winners.where(F.col("ingest_date").isin(dates)))
     write_clustered(rewritten, f"{staging_dir}/rewrite", ("ingest_date",), order_in_files)
     staged = spark.read.schema(SILVER).parquet(f"{staging_dir}/rewrite")
+    if before_write:
+        before_write(dates)
     write_clustered(staged, table_dir, ("ingest_date",), order_in_files, partitionOverwriteMode="dynamic")
     still = {r.ingest_date for r in staged.select("ingest_date").distinct().collect()}
     for df in (incoming, touched, winners):

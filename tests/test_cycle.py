@@ -67,3 +67,24 @@ def test_refresh_equals_rebuild(spark, root, tmp_path):
     }
     assert set(rows_of_spark(changes)) == want and want
     assert cycle.refresh_store(spark, store, str(tmp_path / "again"), second).count() == 0
+
+
+@pytest.mark.parametrize("broken_step", ["_write_facts", "_changes", "_write_dimensions"])
+def test_broken_refresh_is_finished_by_the_next(spark, root, tmp_path, monkeypatch, broken_step):
+    store, bronze = str(tmp_path / "store"), read_bronze(spark, root)
+    cutoff = F.lit("2025-06-29 00:00:00").cast("timestamp")
+    first, second = bronze.where(F.col("ingestion_ts") <= cutoff), bronze.where(F.col("ingestion_ts") > cutoff)
+    cycle.build_store(spark, store, first)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(cycle, broken_step, stop)
+        cycle.refresh_store(spark, store, str(tmp_path / "broken"), second)
+    cycle.refresh_store(spark, store, str(tmp_path / "next"), second)
+    silver = silver_from_bronze(bronze)
+    for name in layers.GOLD_TABLES:
+        want = getattr(gold, name)(silver)
+        assert _rows(spark.read.parquet(f"{store}/gold/{name}").select(*want.columns)) == _rows(want), name
+    assert not cycle._planned_dates(spark, store)
