@@ -12,8 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions.columns import whole_number
@@ -21,7 +20,6 @@ from flightlake.operators import gold
 from flightlake.operators.silver import (
     dedup_latest,
     filter_positioned,
-    latest_copy_order,
     normalize_states,
     silver_from_bronze,
 )
@@ -137,6 +135,37 @@ def drop_partitions(spark: SparkSession, table_dir: str, dates: list) -> None:
             fs.delete(path, True)
 
 
+def _merge_by_key(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Silver rows side by side with the normalized new rows of their key, and what follows from each pair.
+
+    ``row`` is the silver row to keep, null for a further stored copy of a key that arrives again. ``lost`` and
+    ``gained`` are the dates whose rows change by the pair, or null. Both sides are shuffled once, by key: the
+    choice of the latest copy and the join share that shuffle. The key is a struct, in which nulls are equal.
+    """
+    keys = ("icao24", "time_position")
+    others = [c for c in SILVER_COLUMNS if c not in keys]
+    key = F.struct(*keys).alias("key")
+    by_output = [F.col(c).asc_nulls_last() for c in others]
+    latest = F.col("ingestion_ts").desc_nulls_last()
+    new = dedup_latest(
+        incoming.select(key, "last_contact", *others), ("key",), [latest, F.col("last_contact").desc_nulls_last(), *by_output]
+    ).select("key", F.struct(*others).alias("new"))
+    copies = F.row_number().over(Window.partitionBy("key").orderBy(latest, *by_output))
+    old = existing.select(key, *others).withColumn("copy", copies).select("key", "copy", F.struct(*others).alias("old"))
+
+    arrived, further = F.col("new").isNotNull(), F.col("copy") > 1
+    older = F.col("old.ingestion_ts").isNull() | (F.col("old.ingestion_ts") <= F.col("new.ingestion_ts"))
+    surplus = arrived & F.coalesce(further, F.lit(False))
+    replaced = arrived & ~surplus & F.coalesce(older, F.lit(False))
+    differs = replaced & ~F.col("old").eqNullSafe(F.col("new"))
+    kept = F.when(replaced, F.col("new")).otherwise(F.col("old"))
+    return old.join(new, "key", "full_outer").select(
+        F.when(~surplus, F.struct(*[F.col("key")[c].alias(c) for c in keys], *[kept[c].alias(c) for c in others])).alias("row"),
+        F.when(surplus | differs, F.col("old.ingest_date")).alias("lost"),
+        F.when(differs, F.col("new.ingest_date")).alias("gained"),
+    )
+
+
 def merge_into_silver(
     spark: SparkSession,
     table_dir: str,
@@ -153,50 +182,29 @@ def merge_into_silver(
     rebuild's own order. Only dates that lose or gain a row
     are rewritten, with dynamic partition overwrite; an older copy changes nothing.
 
-    The small intermediates (the normalized batch, the existing rows it touches,
-    the winners) are persisted and reused, so silver is scanned once to find
-    touched keys and once, pruned to the affected dates, to keep the untouched
-    rows. The rewritten dates are staged under ``staging_dir`` before they
-    replace the table's, since a table cannot be overwritten while it is read.
+    The merged rows are stored under ``staging_dir`` as they leave the join, since
+    the dates to rewrite are known only when all keys are compared. From there each
+    row of these dates is shuffled and written once more, into the table.
     ``before_write`` is given these dates before the table changes.
 
     Returns (rewritten dates, emptied dates). An emptied date has no rows left;
     its folder still holds the old files until the owner of the table removes
     it with :func:`drop_partitions`.
     """
-    keys = ("icao24", "time_position")
     existing = spark.read.schema(SILVER).parquet(table_dir)
-    keep = StorageLevel.MEMORY_AND_DISK
-    incoming = normalize_states(filter_positioned(new_bronze), boxes, keep=("last_contact",)).persist(keep)
-    new_keys = incoming.select(*keys).distinct()
-    touched = existing.join(new_keys, [existing[k].eqNullSafe(new_keys[k]) for k in keys], "left_semi").persist(keep)
-    candidates = touched.withColumn("last_contact", F.lit(None).cast("bigint")).withColumn("_src", F.lit(0)).unionByName(
-        incoming.withColumn("_src", F.lit(1))
-    )
-    order = latest_copy_order()
-    order = [order[0], F.col("_src").desc(), *order[1:]]
-    winners = dedup_latest(candidates, keys, order).select(*SILVER_COLUMNS).persist(keep)
-    before, after = touched.select(*SILVER_COLUMNS), winners
-    changed = before.exceptAll(after).unionByName(after.exceptAll(before))
-    dates = sorted(r.ingest_date for r in changed.select("ingest_date").distinct().collect())
+    incoming = normalize_states(filter_positioned(new_bronze), boxes, keep=("last_contact",))
+    _merge_by_key(existing, incoming).write.mode("overwrite").parquet(f"{staging_dir}/merged")
+    merged = spark.read.parquet(f"{staging_dir}/merged")
+    changed = merged.select(F.explode(F.array("lost", "gained")).alias("date")).where("date IS NOT NULL").distinct()
+    dates = sorted(r.date for r in changed.collect())
     if not dates:
-        for df in (incoming, touched, winners):
-            df.unpersist()
         return [], []
-    won = winners.select(*keys)
-    kept = existing.where(F.col("ingest_date").isin(dates)).join(
-        won, [existing[k].eqNullSafe(won[k]) for k in keys], "left_anti"
-    )
-    order_in_files = ("hour", "icao24", "time_position")
-    rewritten = kept.unionByName(winners.where(F.col("ingest_date").isin(dates)))
-    write_clustered(rewritten, f"{staging_dir}/rewrite", ("ingest_date",), order_in_files)
-    staged = spark.read.schema(SILVER).parquet(f"{staging_dir}/rewrite")
+    rewritten = merged.where(F.col("row.ingest_date").isin(dates)).select("row.*")
+    still = {r.ingest_date for r in rewritten.select("ingest_date").distinct().collect()}
     if before_write:
         before_write(dates)
-    write_clustered(staged, table_dir, ("ingest_date",), order_in_files, partitionOverwriteMode="dynamic")
-    still = {r.ingest_date for r in staged.select("ingest_date").distinct().collect()}
-    for df in (incoming, touched, winners):
-        df.unpersist()
+    order_in_files = ("hour", "icao24", "time_position")
+    write_clustered(rewritten, table_dir, ("ingest_date",), order_in_files, partitionOverwriteMode="dynamic")
     return dates, [d for d in dates if d not in still]
 
 

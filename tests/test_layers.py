@@ -12,6 +12,7 @@ from flightlake.schemas import BRONZE, SILVER, SILVER_COLUMNS
 from flightlake.sources.tables import read_bronze, read_silver, table_path
 from tests.conftest import data_dir
 from tests.helpers import duck, rows_of_spark
+from tests.test_plans import plan
 
 
 @pytest.fixture(scope="module")
@@ -112,6 +113,44 @@ def test_merge_rewrites_only_touched_dates_and_drops_emptied(spark, tmp_path):
     assert layers.merge_into_silver(spark, table, str(tmp_path / "older"), older) == ([], [])
 
 
+def _state(schema, icao24, time_position, day, **other):
+    """A made-up row of ``schema``, collected at noon of a day of January 2024."""
+    row = dict.fromkeys(schema.names) | {"icao24": icao24, "time_position": time_position, "latitude": -23.0, "longitude": -46.0}
+    row |= {"on_ground": False, "ingestion_ts": f"2024-01-{day:02} 12:00:00", "ingest_date": f"2024-01-{day:02}", "hour": 12}
+    return tuple((row | other)[c] for c in schema.names)
+
+
+def _states(spark, schema, rows):
+    return spark.createDataFrame(rows, _text_schema(schema)).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def test_merge_shuffles_each_row_once_to_compare_and_once_to_write(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "silver")
+    stored = [
+        _state(SILVER, "a", None, 1, region="Sudeste"),  # without a time: replaced by a later copy
+        _state(SILVER, "b", 5, 4, region="Sudeste"),  # newer than the copy that arrives
+        _state(SILVER, "c", 5, 2, region="Sudeste", callsign="OLD"),  # a new copy of the same collection wins
+        _state(SILVER, None, 5, 3, region="Sudeste"),  # doesn't arrive again
+        _state(SILVER, "e", 5, 5, region="Sudeste"),  # arrives unchanged
+    ]
+    layers.write_clustered(_states(spark, SILVER, stored), table, ("ingest_date",))
+    arriving = [("a", None, 6), ("b", 5, 3), ("c", 5, 2), ("d", None, 6), ("e", 5, 5)]
+    bronze = _states(spark, BRONZE, [_state(BRONZE, *row, last_contact=1) for row in arriving])
+
+    written, write = [], layers.write_clustered
+    monkeypatch.setattr(layers, "write_clustered", lambda df, path, *a, **k: (written.append(path), write(df, path, *a, **k)))
+    dates, emptied = layers.merge_into_silver(spark, table, str(tmp_path / "staging"), bronze)
+    assert written == [table]
+    assert [d.day for d in dates] == [1, 2, 6] and [d.day for d in emptied] == [1]
+    layers.drop_partitions(spark, table, emptied)
+    got = {(r.icao24, r.time_position, r.callsign, r.ingest_date.day) for r in spark.read.schema(SILVER).parquet(table).collect()}
+    assert got == {("a", None, None, 6), ("b", 5, None, 4), ("c", 5, None, 2), (None, 5, None, 3), ("d", None, None, 6), ("e", 5, None, 5)}
+
+    incoming = silver.normalize_states(bronze, keep=("last_contact",))
+    joined = plan(layers._merge_by_key(spark.read.schema(SILVER).parquet(table), incoming))
+    assert joined.count("\nArguments: hashpartitioning") == 2
+
+
 def test_harmonize_legacy(spark, root):
     combined = catalog.harmonize_legacy_bronze(spark, root)
     legacy = spark.read.parquet(table_path(root, "bronze_legacy"))
