@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions.columns import whole_number
@@ -166,6 +166,11 @@ def _merge_by_key(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def _time_cell() -> Column:
+    """The ten minutes of a position, as one of 65,536 numbers that recur after 15 months; -1 without a time."""
+    return F.coalesce(F.pmod(F.expr("time_position div 600"), F.lit(65_536)), F.lit(-1))
+
+
 def merge_into_silver(
     spark: SparkSession,
     table_dir: str,
@@ -182,9 +187,12 @@ def merge_into_silver(
     rebuild's own order. Only dates that lose or gain a row
     are rewritten, with dynamic partition overwrite; an older copy changes nothing.
 
-    The merged rows are stored under ``staging_dir`` as they leave the join, since
-    the dates to rewrite are known only when all keys are compared. From there each
-    row of these dates is shuffled and written once more, into the table.
+    Only stored rows from the same ten minutes as some new row can share its key, so
+    a small batch is compared with a small part of silver. The merged rows are stored
+    under ``staging_dir`` as they leave the join, since the dates to rewrite are known
+    only when all keys are compared. From there, and from the part of the table that
+    wasn't compared, each row of these dates is shuffled and written once, into the
+    table. Dynamic overwrite replaces the read files only after all rows are written.
     ``before_write`` is given these dates before the table changes.
 
     Returns (rewritten dates, emptied dates). An emptied date has no rows left;
@@ -193,13 +201,17 @@ def merge_into_silver(
     """
     existing = spark.read.schema(SILVER).parquet(table_dir)
     incoming = normalize_states(filter_positioned(new_bronze), boxes, keep=("last_contact",))
-    _merge_by_key(existing, incoming).write.mode("overwrite").parquet(f"{staging_dir}/merged")
+    # At most 65,537 numbers, however large the batch.
+    incoming.select(_time_cell().alias("cell")).distinct().coalesce(1).write.mode("overwrite").parquet(f"{staging_dir}/cells")
+    cells = F.broadcast(spark.read.parquet(f"{staging_dir}/cells"))
+    near, far = (existing.join(cells, _time_cell() == F.col("cell"), how) for how in ("left_semi", "left_anti"))
+    _merge_by_key(near, incoming).write.mode("overwrite").parquet(f"{staging_dir}/merged")
     merged = spark.read.parquet(f"{staging_dir}/merged")
     changed = merged.select(F.explode(F.array("lost", "gained")).alias("date")).where("date IS NOT NULL").distinct()
     dates = sorted(r.date for r in changed.collect())
     if not dates:
         return [], []
-    rewritten = merged.where(F.col("row.ingest_date").isin(dates)).select("row.*")
+    rewritten = merged.select("row.*").unionByName(far).where(F.col("ingest_date").isin(dates))
     still = {r.ingest_date for r in rewritten.select("ingest_date").distinct().collect()}
     if before_write:
         before_write(dates)

@@ -151,6 +151,27 @@ def test_merge_shuffles_each_row_once_to_compare_and_once_to_write(spark, tmp_pa
     assert joined.count("\nArguments: hashpartitioning") == 2
 
 
+def test_merge_compares_only_stored_rows_from_the_times_of_the_batch(spark, tmp_path, monkeypatch):
+    table, recurs = str(tmp_path / "silver"), 65_536 * 600
+    times = [5, 599, 600, -700, None, recurs + 5]
+    stored = [_state(SILVER, "a", time, 1, region="Sudeste") for time in times]
+    layers.write_clustered(_states(spark, SILVER, stored), table, ("ingest_date",))
+    bronze = _states(spark, BRONZE, [_state(BRONZE, "a", 5, 2, last_contact=5)])
+
+    compared, merge = [], layers._merge_by_key
+
+    def watched(existing, incoming):
+        compared.extend(r.time_position for r in existing.collect())
+        return merge(existing, incoming)
+
+    monkeypatch.setattr(layers, "_merge_by_key", watched)
+    dates, emptied = layers.merge_into_silver(spark, table, str(tmp_path / "staging"), bronze)
+    assert sorted(compared) == [5, 599, recurs + 5]
+    assert [d.day for d in dates] == [1, 2] and not emptied
+    got = {(r.time_position, r.ingest_date.day) for r in spark.read.schema(SILVER).parquet(table).collect()}
+    assert got == {(time, 2 if time == 5 else 1) for time in times}
+
+
 def test_harmonize_legacy(spark, root):
     combined = catalog.harmonize_legacy_bronze(spark, root)
     legacy = spark.read.parquet(table_path(root, "bronze_legacy"))
